@@ -47,7 +47,7 @@ _UNICODE_INTEGER = r"^[+-]?\p{Nd}+\z"
 def line_fields(line="line") -> Column:
     """The line's fields as ``array<string>``, trailing empty ones dropped."""
     text = F.col(line) if isinstance(line, str) else line
-    stripped = F.regexp_replace(text, r",+\z", "")
+    stripped = F.rtrim(text, F.lit(","))
     return (
         F.when(F.locate(",", text) == 0, F.array(text))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -63,32 +63,28 @@ def parse_long(field: Column) -> Column:
     return ascii_form.try_cast("bigint")
 
 
-def field_at(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based), null when the line has fewer fields."""
-    return F.get(fields, index)
+def field_values(fields="fields", indexes=range(8)) -> list[Column]:
+    """Parsed values of the given field indexes, named after REPORT_FIELDS.
 
-
-def parsed_fields(fields="fields", indexes=range(8)) -> list[Column]:
-    """Parsed values of the given field indexes, named after REPORT_FIELDS."""
+    A missing field gives null, like a bad one.
+    """
     arr = F.col(fields) if isinstance(fields, str) else fields
-    return [parse_long(field_at(arr, i)).alias(REPORT_FIELDS[i]) for i in indexes]
+    return [parse_long(F.get(arr, i)).alias(REPORT_FIELDS[i]) for i in indexes]
 
 
-def all_parse(indexes, value_prefix="") -> Column:
-    """True when every listed field exists and parsed (its value is not null)."""
+def fields_parse(indexes=FULL_REPORT_FIELDS) -> Column:
+    """True when every listed field exists and parses (value columns not null)."""
     cond = F.lit(True)
     for i in indexes:
-        cond = cond & F.col(value_prefix + REPORT_FIELDS[i]).isNotNull()
+        cond = cond & F.col(REPORT_FIELDS[i]).isNotNull()
     return cond
 
 
 def first_bad_field(n_fields="n_fields", indexes=FULL_REPORT_FIELDS) -> tuple[Column, Column]:
     """Index and reason of the first listed field that is missing or bad.
 
-    Expects the parsed values as columns named after REPORT_FIELDS and the
-    field count in ``n_fields``.  Reason is ``missing`` when the line has too
-    few fields for that index, else ``not_integer``.  Both are null for a
-    valid line.
+    Reason is ``missing`` when the line has too few fields for that index,
+    else ``not_integer``.  Both are null for a line whose listed fields parse.
     """
     index = F.lit(None).cast("bigint")
     for i in reversed(list(indexes)):
