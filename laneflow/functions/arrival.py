@@ -10,7 +10,11 @@ arg-min runs as ``min_by(value, key)`` inside a hash aggregate with map-side
 partial aggregation; ordering by a struct would force a sort-based aggregate.
 The packing is exact while the unit ordinal's magnitude stays below 5.4e18
 (the position may be any 64-bit value); beyond that, ANSI mode raises instead
-of returning a wrong order.
+of returning a wrong order.  Decimal arithmetic is slower than long
+arithmetic, so batch queries use the packed long key built by
+``operators.lateness.with_watermark`` whenever the data's ranges allow, and
+fall back to this key (as streaming state does, whose keys must compare
+across micro-batches).
 """
 
 from __future__ import annotations
@@ -51,3 +55,10 @@ def arrival_key(unit="batch_id", position="report_seq") -> Column:
     return _col(unit).cast(dec) * F.lit(Decimal(_SHIFT)) + (
         _col(position).cast(dec) + F.lit(Decimal(_OFFSET))
     )
+
+
+def with_arrival(rows, unit="batch_id", position="report_seq"):
+    """``rows`` with an ``arrival`` key, keeping one computed upstream."""
+    if "arrival" in rows.columns:
+        return rows
+    return rows.withColumn("arrival", arrival_key(unit, position))

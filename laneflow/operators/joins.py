@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from laneflow.session import checkpoint_root
@@ -11,17 +11,23 @@ from laneflow.session import checkpoint_root
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a derived ``small`` table.
+def bounded_side(small: DataFrame, *stats: Column, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, Row]:
+    """Materialize a derived table and decide how it may be joined.
 
     ``small`` is checkpointed to the shared checkpoint folder (its lineage --
-    a full scan and aggregate -- is cut, so a lost executor does not repeat
-    it) and counted.  At or below ``max_rows`` it is broadcast and ``big`` is
-    joined map-side without a shuffle; above, Spark plans a shuffle join.
+    a scan and an aggregate -- is cut, so a lost executor does not repeat
+    it).  One pass over the checkpointed rows counts them (``_rows``) and
+    computes ``stats``.  At or below ``max_rows`` the table comes back with a
+    broadcast hint; above, it is left to a shuffle join.
     """
     checkpoint_root(small.sparkSession)
     small = small.checkpoint(eager=True)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    row = small.agg(F.count(F.lit(1)).alias("_rows"), *stats).collect()[0]
+    return (F.broadcast(small) if row["_rows"] <= max_rows else small), row
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with a derived ``small`` table through ``bounded_side``."""
+    side, _ = bounded_side(small, max_rows=max_rows)
+    return big.join(side, on, how)

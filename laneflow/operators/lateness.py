@@ -20,21 +20,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneflow.functions.arrival import window_end, window_index
-from laneflow.operators.joins import join_small
+from laneflow.functions.arrival import arrival_key, window_end, window_index
+from laneflow.operators.joins import bounded_side
+
+# Packed arrival keys use at most this many bits (a non-negative long).
+_PACKED_BITS = 62
 
 
 def unit_watermarks(kept: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
-                    group_cols: Sequence[str] = (), time: str = "time") -> DataFrame:
+                    group_cols: Sequence[str] = (), time: str = "time", position: str | None = None) -> DataFrame:
     """Per (group, unit): ``unit_ord`` (1-based arrival rank) and ``watermark``.
 
     ``watermark`` is the greatest ``time`` of kept rows in strictly earlier
-    units of the same group, null for the group's first unit.
+    units of the same group, null for the group's first unit.  With
+    ``position``, also the unit's least and greatest position (``_pmin``,
+    ``_pmax``).
     """
     group_cols, unit_cols = list(group_cols), list(unit_cols)
     extra = [c for c in order_cols if c not in unit_cols]
+    spans = [F.min(position).alias("_pmin"), F.max(position).alias("_pmax")] if position else []
     per_unit = kept.groupBy(*group_cols, *unit_cols).agg(
-        F.max(time).alias("_unit_max"), *[F.first(c).alias(c) for c in extra]
+        F.max(time).alias("_unit_max"), *spans, *[F.first(c).alias(c) for c in extra]
     )
     ordered = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return per_unit.select(
@@ -42,14 +48,38 @@ def unit_watermarks(kept: DataFrame, unit_cols: Sequence[str], order_cols: Seque
         *unit_cols,
         F.row_number().over(ordered).cast("bigint").alias("unit_ord"),
         F.max("_unit_max").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("watermark"),
+        *[c for c in ("_pmin", "_pmax") if position],
     )
 
 
 def with_watermark(kept: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
-                   group_cols: Sequence[str] = (), time: str = "time") -> DataFrame:
-    """``kept`` with its unit's ``unit_ord`` and ``watermark`` columns."""
-    marks = unit_watermarks(kept, unit_cols, order_cols, group_cols, time)
-    return join_small(kept, marks, [*group_cols, *unit_cols], "inner")
+                   group_cols: Sequence[str] = (), time: str = "time", position: str | None = None) -> DataFrame:
+    """``kept`` with its unit's ``unit_ord`` and ``watermark`` columns.
+
+    With ``position`` (the order within a unit), also ``arrival``: one key
+    ordering rows by (unit_ord, position).  When the unit count and the
+    position range fit in 62 bits together -- known from the per-unit table,
+    at no extra pass -- the key is the exact packed long
+    ``unit_ord << b | (position - min)``, which keeps arg-min aggregates on
+    fast long arithmetic; otherwise it is the decimal ``arrival_key``.
+    """
+    marks = unit_watermarks(kept, unit_cols, order_cols, group_cols, time, position)
+    stats = [F.max("unit_ord").alias("_units")]
+    if position:
+        stats += [F.min("_pmin").alias("_lo"), F.max("_pmax").alias("_hi")]
+    side, row = bounded_side(marks, *stats)
+    joined = kept.join(side, [*group_cols, *unit_cols], "inner")
+    if not position:
+        return joined
+    joined = joined.drop("_pmin", "_pmax")
+    if row["_rows"] == 0:
+        return joined.withColumn("arrival", F.lit(0).cast("bigint"))
+    unit_bits = int(row["_units"]).bit_length()
+    pos_bits = (int(row["_hi"]) - int(row["_lo"])).bit_length()
+    if unit_bits + pos_bits <= _PACKED_BITS:
+        packed = F.shiftleft(F.col("unit_ord"), pos_bits) + (F.col(position) - F.lit(int(row["_lo"])))
+        return joined.withColumn("arrival", packed)
+    return joined.withColumn("arrival", arrival_key("unit_ord", position))
 
 
 def is_late(window_s, time: str = "time", watermark: str = "watermark") -> Column:
@@ -60,11 +90,12 @@ def is_late(window_s, time: str = "time", watermark: str = "watermark") -> Colum
 
 def drop_late(kept: DataFrame, window_s, unit_cols: Sequence[str] = ("batch_id",),
               order_cols: Sequence[str] = ("batch_id",), group_cols: Sequence[str] = (),
-              time: str = "time") -> DataFrame:
+              time: str = "time", position: str | None = "report_seq") -> DataFrame:
     """Rows of ``kept`` whose window was still open when their unit arrived.
 
-    Adds ``unit_ord`` (arrival rank of the row's unit) and ``watermark``.
-    ``window_s`` may be a number or a column (a per-group window size).
+    Adds ``unit_ord`` (arrival rank of the row's unit), ``watermark`` and,
+    with ``position``, the ``arrival`` order key.  ``window_s`` may be a
+    number or a column (a per-group window size).
     """
-    marked = with_watermark(kept, unit_cols, order_cols, group_cols, time)
+    marked = with_watermark(kept, unit_cols, order_cols, group_cols, time, position)
     return marked.where(~is_late(window_s, time))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.functions.arrival import arrival_key, window_index
+from laneflow.functions.arrival import with_arrival, window_index
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.lateness import drop_late
 from laneflow.sources.tables import read_position_reports
@@ -31,9 +31,7 @@ def exit_lane_reports(reports: DataFrame, lane: int = EXIT_LANE) -> DataFrame:
 
 def window_counts(live: DataFrame, window_s: int = HOUR_S) -> DataFrame:
     """Partial counts per (w, xway); mergeable with ``merge_window_counts``."""
-    keyed = live.withColumn("w", window_index("time", window_s)).withColumn(
-        "arrival", arrival_key("batch_id", "report_seq")
-    )
+    keyed = with_arrival(live).withColumn("w", window_index("time", window_s))
     return keyed.groupBy("w", "xway").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.min("arrival").alias("first_arrival"),

@@ -41,7 +41,7 @@ def _arrivals(kept: DataFrame, window_s: int) -> DataFrame:
     The file's arrival rank becomes ``batch_id`` and the line number
     ``report_seq``, so the report aggregates apply unchanged.
     """
-    live = drop_late(kept, window_s, unit_cols=["file_name"], order_cols=FILE_ORDER)
+    live = drop_late(kept, window_s, unit_cols=["file_name"], order_cols=FILE_ORDER, position="line_no")
     return live.withColumn("batch_id", F.col("unit_ord")).withColumn("report_seq", F.col("line_no"))
 
 

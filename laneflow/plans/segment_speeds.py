@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.functions.arrival import arrival_key, idiv, window_index
+from laneflow.functions.arrival import arrival_key, with_arrival, idiv, window_index
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.lateness import drop_late
 from laneflow.sources.tables import read_position_reports
@@ -37,9 +37,7 @@ def segment_reports(reports: DataFrame, segment=SEGMENT) -> DataFrame:
 
 def hourly_stats(live: DataFrame, window_s=HOUR_S, keys=()) -> DataFrame:
     """Partial per-(keys, w, vid) stats; mergeable with ``merge_hourly_stats``."""
-    keyed = live.withColumn("w", window_index("time", window_s)).withColumn(
-        "arrival", arrival_key("batch_id", "report_seq")
-    )
+    keyed = with_arrival(live).withColumn("w", window_index("time", window_s))
     return keyed.groupBy(*keys, "w", "vid").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.sum("spd").alias("spd_sum"),

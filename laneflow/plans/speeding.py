@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.functions.arrival import arrival_key, window_index
+from laneflow.functions.arrival import with_arrival, window_index
 from laneflow.functions.formatting import format_id_list
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.lateness import drop_late
@@ -40,9 +40,7 @@ def corridor_reports(reports: DataFrame, start_segment=START_SEGMENT, end_segmen
 
 def vehicle_window_stats(live: DataFrame, window_s=WINDOW_S, keys=()) -> DataFrame:
     """Partial per-(keys, w, vid) stats: reports, speed sum, first report."""
-    keyed = live.withColumn("w", window_index("time", window_s)).withColumn(
-        "arrival", arrival_key("batch_id", "report_seq")
-    )
+    keyed = with_arrival(live).withColumn("w", window_index("time", window_s))
     return keyed.groupBy(*keys, "w", "vid").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.sum("spd").alias("spd_sum"),
