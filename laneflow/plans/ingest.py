@@ -19,7 +19,9 @@ from laneflow.functions.fields import (
     first_bad_field,
     line_fields,
 )
+from laneflow.functions.arrival import idiv
 from laneflow.operators.filtering import keep_rows
+from laneflow.operators.joins import join_small
 from laneflow.sources.tables import read_report_lines
 
 # Fields each job reads (0 time, 1 vid, 2 spd, 3 xway, 4 lane, 5 dir, 6 seg).
@@ -83,21 +85,30 @@ def report_line_job_validity(lines: DataFrame) -> DataFrame:
     )
 
 
-def report_file_quality(lines: DataFrame) -> DataFrame:
+def report_file_quality(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     """Per landed file: line counts, valid time range, in-file disorder.
 
     ``n_late_in_file`` counts valid lines whose time is below the greatest
-    time of a valid line earlier in the same file.  The running maximum is a
-    window per file; a landed file is a bounded unit, so no task holds more
-    than one file's lines at once.
+    time of a valid line earlier in the same file.  The running maximum is
+    computed in two levels so no task holds a whole file: lines are cut into
+    chunks of ``chunk_lines`` line numbers; a per-chunk maximum is prefixed
+    over each file's chunks (a table of one row per chunk, joined back
+    through ``join_small``), and a window runs only within a chunk.
     """
     decoded = decode_lines(lines).select(
         "file_name", "file_mtime", "line_no", fields_parse().alias("_valid"), "time"
     )
-    valid_time = F.when(F.col("_valid"), F.col("time"))
-    earlier = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    marked = decoded.select(
-        "file_name", "file_mtime", "_valid", valid_time.alias("_t"), F.max(valid_time).over(earlier).alias("_prev_max")
+    rows = decoded.withColumn("_t", F.when(F.col("_valid"), F.col("time"))).withColumn(
+        "_chunk", idiv("line_no", chunk_lines)
+    )
+    per_chunk = rows.groupBy("file_name", "_chunk").agg(F.max("_t").alias("_chunk_max"))
+    earlier_chunks = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select("file_name", "_chunk", F.max("_chunk_max").over(earlier_chunks).alias("_carried"))
+    earlier_lines = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    marked = join_small(rows, carried, ["file_name", "_chunk"]).withColumn(
+        "_prev_max", F.greatest(F.max("_t").over(earlier_lines), F.col("_carried"))
     )
     return marked.groupBy("file_name").agg(
         F.first("file_mtime").alias("file_mtime"),
@@ -135,9 +146,10 @@ def relanded_files(lines: DataFrame) -> DataFrame:
         F.col("file_name") != F.col("first_file_name")
     ).select("file_name", "first_file_name", "n_lines")
     mine = lines.select("file_name", "line_no", "line").join(candidates, "file_name")
+    firsts = candidates.select("first_file_name").distinct()
     first = lines.select(
         F.col("file_name").alias("first_file_name"), "line_no", F.col("line").alias("first_line")
-    )
+    ).join(firsts, "first_file_name", "left_semi")
     matched = mine.join(first, ["first_file_name", "line_no"]).where(F.col("line") == F.col("first_line"))
     confirmed = matched.groupBy("file_name", "first_file_name", "n_lines").agg(F.count(F.lit(1)).alias("n_same"))
     return confirmed.where(F.col("n_same") == F.col("n_lines")).select("file_name", "first_file_name", "n_lines")

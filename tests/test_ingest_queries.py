@@ -23,3 +23,10 @@ def test_matches_reference_sql(spark, name, scale):
     query, sql = CASES[name]
     tables = data_dir(scale)
     assert assert_same(query(spark, tables), tables, sql) > 0
+
+
+def test_file_quality_chunking_does_not_change_results(spark):
+    lines = spark.read.parquet(f"{data_dir('odd')}/report_lines.parquet")
+    whole = sorted(map(tuple, ingest.report_file_quality(lines).collect()))
+    chunked = sorted(map(tuple, ingest.report_file_quality(lines, chunk_lines=7).collect()))
+    assert whole == chunked
