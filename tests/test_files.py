@@ -74,3 +74,43 @@ def test_jobs_reject_bad_parameters_before_running(spark, scratch):
         jobs.run_speeding_report_job(spark, scratch, startSegment=51, endSegment=53, time=0, speed=60)
     with pytest.raises(ValueError):
         jobs.run_segment_speed_job(spark, scratch, segment="52")
+
+
+# Made-up golden input: 14 reports covering window bounds, ties, truncation,
+# direction and segment-range edges.  The eighth field is ignored.
+GOLDEN = """10,1,60,0,4,0,52,274560
+20,2,90,1,1,0,52,274600
+40,1,61,0,4,0,52,277200
+50,2,95,1,4,0,52,278500
+60,3,99,1,2,1,52,279000
+70,4,60,0,1,0,51,269300
+80,5,100,0,1,0,54,285200
+3599,6,70,0,4,0,53,279900
+3600,6,80,0,4,0,53,280000
+3610,7,99,2,1,0,52,274700
+3640,7,100,1,1,0,52,277000
+3650,8,65,1,1,0,51,269400
+36000,9,30,1,0,0,52,274560
+36030,10,50,2,4,1,52,279000""".split("\n")
+
+
+def _csv_rows(folder):
+    return sorted(
+        line
+        for f in os.listdir(folder) if f.startswith("part-")
+        for line in open(os.path.join(folder, f), encoding="utf-8").read().splitlines()
+    )
+
+
+def test_golden_jobs(spark, scratch):
+    _land(scratch, "in/golden.csv", GOLDEN, 1_000)
+    src = os.path.join(scratch, "in")
+    jobs.run_exit_lane_count_job(spark, src, output=os.path.join(scratch, "q1"))
+    jobs.run_speeding_report_job(spark, src, startSegment=51, endSegment=53, time=3600, speed=60,
+                                 output=os.path.join(scratch, "q2"))
+    jobs.run_segment_speed_job(spark, src, segment=52, output1=os.path.join(scratch, "q3"),
+                               output2=os.path.join(scratch, "q4"))
+    assert _csv_rows(os.path.join(scratch, "q1")) == sorted(["10,0,4,3", "50,1,4,1", "3600,0,4,1", "36030,2,4,1"])
+    assert _csv_rows(os.path.join(scratch, "q2")) == ["10,0,3,[ 1 - 2 - 6 ]", "3600,0,3,[ 6 - 7 - 8 ]"]
+    assert _csv_rows(os.path.join(scratch, "q3")) == sorted(["1,0,60", "2,1,92", "3,1,99", "7,2,99", "9,1,30", "10,2,50"])
+    assert _csv_rows(os.path.join(scratch, "q4")) == sorted(["3,0,99", "10,1,50"])
