@@ -27,43 +27,59 @@ from laneflow.operators.joins import bounded_side
 _PACKED_BITS = 62
 
 
-def unit_watermarks(kept: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
-                    group_cols: Sequence[str] = (), time: str = "time", position: str | None = None) -> DataFrame:
-    """Per (group, unit): ``unit_ord`` (1-based arrival rank) and ``watermark``.
+def unit_summary(kept: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
+                 group_cols: Sequence[str] = (), time: str = "time", position: str | None = None) -> DataFrame:
+    """One row per (group, unit): greatest time, position range, order columns.
 
-    ``watermark`` is the greatest ``time`` of kept rows in strictly earlier
-    units of the same group, null for the group's first unit.  With
-    ``position``, also the unit's least and greatest position (``_pmin``,
-    ``_pmax``).
+    Columns ``_unit_max`` and, with ``position``, ``_pmin`` / ``_pmax``.  The
+    aggregate is partial before its shuffle, so it costs one pass over the
+    kept columns and yields a table sized by units, not reports.
     """
     group_cols, unit_cols = list(group_cols), list(unit_cols)
     extra = [c for c in order_cols if c not in unit_cols]
     spans = [F.min(position).alias("_pmin"), F.max(position).alias("_pmax")] if position else []
-    per_unit = kept.groupBy(*group_cols, *unit_cols).agg(
+    return kept.groupBy(*group_cols, *unit_cols).agg(
         F.max(time).alias("_unit_max"), *spans, *[F.first(c).alias(c) for c in extra]
     )
+
+
+def summary_watermarks(summary: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
+                       group_cols: Sequence[str] = ()) -> DataFrame:
+    """Per (group, unit): ``unit_ord`` (1-based arrival rank) and ``watermark``.
+
+    ``watermark`` is the greatest time of kept rows in strictly earlier units
+    of the same group, null for the group's first unit.  Without groups the
+    window runs in one task over the unit table (one row per arrival unit).
+    """
     ordered = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return per_unit.select(
+    spans = [c for c in ("_pmin", "_pmax") if c in summary.columns]
+    return summary.select(
         *group_cols,
         *unit_cols,
         F.row_number().over(ordered).cast("bigint").alias("unit_ord"),
         F.max("_unit_max").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("watermark"),
-        *[c for c in ("_pmin", "_pmax") if position],
+        *spans,
     )
 
 
-def with_watermark(kept: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
-                   group_cols: Sequence[str] = (), time: str = "time", position: str | None = None) -> DataFrame:
-    """``kept`` with its unit's ``unit_ord`` and ``watermark`` columns.
+def unit_watermarks(kept: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
+                    group_cols: Sequence[str] = (), time: str = "time", position: str | None = None) -> DataFrame:
+    """``summary_watermarks`` of ``unit_summary``."""
+    summary = unit_summary(kept, unit_cols, order_cols, group_cols, time, position)
+    return summary_watermarks(summary, unit_cols, order_cols, group_cols)
+
 
-    With ``position`` (the order within a unit), also ``arrival``: one key
-    ordering rows by (unit_ord, position).  When the unit count and the
-    position range fit in 62 bits together -- known from the per-unit table,
-    at no extra pass -- the key is the exact packed long
+def attach_watermarks(kept: DataFrame, marks: DataFrame, unit_cols: Sequence[str],
+                      group_cols: Sequence[str] = (), position: str | None = None) -> DataFrame:
+    """Join per-unit ``marks`` onto ``kept`` (size-checked broadcast).
+
+    With ``position`` (the order within a unit), also adds ``arrival``: one
+    key ordering rows by (unit_ord, position).  When the unit count and the
+    position range fit in 62 bits together -- known from the marks table, at
+    no extra pass -- the key is the exact packed long
     ``unit_ord << b | (position - min)``, which keeps arg-min aggregates on
     fast long arithmetic; otherwise it is the decimal ``arrival_key``.
     """
-    marks = unit_watermarks(kept, unit_cols, order_cols, group_cols, time, position)
     stats = [F.max("unit_ord").alias("_units")]
     if position:
         stats += [F.min("_pmin").alias("_lo"), F.max("_pmax").alias("_hi")]
@@ -82,6 +98,13 @@ def with_watermark(kept: DataFrame, unit_cols: Sequence[str], order_cols: Sequen
     return joined.withColumn("arrival", arrival_key("unit_ord", position))
 
 
+def with_watermark(kept: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
+                   group_cols: Sequence[str] = (), time: str = "time", position: str | None = None) -> DataFrame:
+    """``kept`` with its unit's ``unit_ord`` and ``watermark`` (and ``arrival``)."""
+    marks = unit_watermarks(kept, unit_cols, order_cols, group_cols, time, position)
+    return attach_watermarks(kept, marks, unit_cols, group_cols, position)
+
+
 def is_late(window_s, time: str = "time", watermark: str = "watermark") -> Column:
     """The watermark had passed the end of the row's window."""
     end = window_end(window_index(time, window_s), window_s)

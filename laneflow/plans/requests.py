@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from laneflow.functions.arrival import idiv
 from laneflow.operators.dedup import distinct_reports
-from laneflow.operators.joins import join_small
-from laneflow.operators.lateness import drop_late
+from laneflow.operators.joins import bounded_side
+from laneflow.operators.lateness import attach_watermarks, is_late, summary_watermarks, unit_summary
 from laneflow.plans import segment_speeds, speeding
 from laneflow.sources.tables import read_job_requests, read_position_reports
 
@@ -110,26 +110,47 @@ def valid_requests(requests: DataFrame, job: str) -> DataFrame:
     return validate_requests(requests).where((F.col("job") == job) & F.col("valid"))
 
 
+def _per_request(reports: DataFrame, params: DataFrame, covers, window_s) -> DataFrame:
+    """Reports of every request whose parameters select them, late ones dropped.
+
+    ``params`` has one row per valid request; ``covers(seg_col)`` says
+    whether a request's segment choice includes a segment.  Redeliveries are
+    removed *before* reports are paired with requests, and the per-request
+    watermarks are derived from a per-(segment, batch) summary of the
+    unpaired reports, so only the final pairing multiplies rows by requests.
+    """
+    kept = reports.select("report_seq", "batch_id", "time", "vid", "spd", "xway", "seg")
+    per_seg, _ = bounded_side(unit_summary(kept, ["batch_id"], ["batch_id"], ["seg"], position="report_seq"))
+    segs = per_seg.select("seg").distinct()
+    pairs = segs.join(F.broadcast(params), covers(F.col("seg"))).drop(
+        *[c for c in params.columns if c not in ("request_id", "window_s", "speed_limit")]
+    )
+    pairs, _ = bounded_side(pairs)
+    per_request = per_seg.join(pairs.select("seg", "request_id"), "seg").groupBy("request_id", "batch_id").agg(
+        F.max("_unit_max").alias("_unit_max"), F.min("_pmin").alias("_pmin"), F.max("_pmax").alias("_pmax")
+    )
+    marks = summary_watermarks(per_request, ["batch_id"], ["batch_id"], ["request_id"])
+    paired = distinct_reports(kept).join(pairs, "seg")
+    live = attach_watermarks(paired, marks, ["batch_id"], ["request_id"], position="report_seq")
+    return live.where(~is_late(window_s))
+
+
 def speeding_reports_requested(reports: DataFrame, requests: DataFrame) -> DataFrame:
     """The speeding report once per valid request, with its own parameters.
 
-    Segment ranges are turned into (request, segment) pairs over the segments
-    that occur in the data, so each report meets only the requests covering
-    its segment through an equi-join.  Lateness is judged per request with
-    that request's window.  (request_id, first_time, xway, n_vehicles, vids).
+    Segment ranges become (segment, request) pairs over the segments present
+    in the data, so each report meets only the requests covering its segment
+    through an equi-join.  Lateness is judged per request with that request's
+    window.  (request_id, first_time, xway, n_vehicles, vids).
     """
     params = valid_requests(requests, "speeding_report").select(
         "request_id", "start_segment", "end_segment", "window_s", "speed_limit"
     )
     eastbound = reports.where(F.col("dir") == speeding.EASTBOUND)
-    segs = eastbound.select("seg").distinct()
-    covering = segs.join(
-        F.broadcast(params), (F.col("seg") >= F.col("start_segment")) & (F.col("seg") <= F.col("end_segment"))
-    ).select("seg", "request_id", "window_s", "speed_limit")
-    kept = join_small(
-        eastbound.select("report_seq", "batch_id", "time", "vid", "spd", "xway", "seg"), covering, "seg"
-    )
-    live = distinct_reports_per_request(drop_late(kept, F.col("window_s"), group_cols=["request_id"]))
+    def covers(seg):
+        return (seg >= F.col("start_segment")) & (seg <= F.col("end_segment"))
+
+    live = _per_request(eastbound, params, covers, F.col("window_s"))
     keys = ["request_id", "window_s", "speed_limit"]
     stats = speeding.vehicle_window_stats(live, F.col("window_s"), keys=keys)
     fast = speeding.speeders(stats, F.col("speed_limit"))
@@ -138,14 +159,9 @@ def speeding_reports_requested(reports: DataFrame, requests: DataFrame) -> DataF
     )
 
 
-def distinct_reports_per_request(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["request_id", "report_seq"])
-
-
 def _segment_request_hourly(reports: DataFrame, requests: DataFrame) -> DataFrame:
-    params = valid_requests(requests, "segment_speeds").select("request_id", F.col("segment").alias("seg"))
-    kept = join_small(reports.select("report_seq", "batch_id", "time", "vid", "spd", "xway", "seg"), params, "seg")
-    live = distinct_reports_per_request(drop_late(kept, segment_speeds.HOUR_S, group_cols=["request_id"]))
+    params = valid_requests(requests, "segment_speeds").select("request_id", "segment")
+    live = _per_request(reports, params, lambda seg: seg == F.col("segment"), segment_speeds.HOUR_S)
     return segment_speeds.with_truncated_average(
         segment_speeds.hourly_stats(live, segment_speeds.HOUR_S, keys=["request_id"])
     )
