@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from laneflow.functions.arrival import with_arrival, window_index
 from laneflow.operators.dedup import distinct_reports
-from laneflow.operators.lateness import drop_late
+from laneflow.operators.lateness import drop_late, is_late, with_watermark
 from laneflow.sources.tables import read_position_reports
 
 EXIT_LANE = 4
@@ -84,8 +84,6 @@ def late_exit_lane_reports(reports: DataFrame, lane: int = EXIT_LANE, window_s:
     batches (the time that had closed the hour); ``delay_s`` how far the
     report's time lies behind it.
     """
-    from laneflow.operators.lateness import is_late, with_watermark
-
     kept = exit_lane_reports(reports, lane)
     marked = with_watermark(kept, ["batch_id"], ["batch_id"])
     late = distinct_reports(marked.where(is_late(window_s)))
