@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from laneflow.functions.arrival import with_arrival, window_index
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.lateness import drop_late, is_late, with_watermark
+from laneflow.sources.sinks import write_table
 from laneflow.sources.tables import read_position_reports
 
 EXIT_LANE = 4
@@ -77,6 +78,16 @@ def exit_lane_counts_backfill(reports: DataFrame, lane: int = EXIT_LANE, window_
     )
 
 
+def write_backfill(counts: DataFrame, path: str) -> None:
+    """Write backfilled counts, replacing only the hours present in ``counts``.
+
+    The table is partitioned by ``hour_start``; with dynamic partition
+    overwrite an earlier backfill of the same hours is replaced and every
+    other hour is left as it was.
+    """
+    write_table(counts, path, mode="overwrite", partition_by="hour_start")
+
+
 def late_exit_lane_reports(reports: DataFrame, lane: int = EXIT_LANE, window_s: int = HOUR_S) -> DataFrame:
     """The exit-lane reports that ``exit_lane_counts`` drops as late.
 

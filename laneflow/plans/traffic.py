@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from laneflow.functions.arrival import window_index
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.lateness import with_watermark
+from laneflow.sources.sinks import write_table
 from laneflow.sources.tables import read_position_reports
 
 HOUR_S = 3600
@@ -31,6 +32,15 @@ def dedup_position_reports(reports: DataFrame) -> DataFrame:
     return distinct_reports(reports)
 
 
+def write_clean_reports(reports: DataFrame, path: str) -> None:
+    """Write the deduplicated reports as a Parquet table partitioned by batch.
+
+    Partitioning by arrival batch keeps a later incremental load (new batches)
+    to new partitions and lets readers prune by batch range.
+    """
+    write_table(dedup_position_reports(reports), path, partition_by="batch_id")
+
+
 def lane_counts_all_lanes(reports: DataFrame) -> DataFrame:
     """(hour_start, xway, lane, n_reports, n_vehicles) for all five lanes."""
     kept = distinct_reports(reports.select("report_seq", "time", "xway", "lane", "vid"))

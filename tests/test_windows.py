@@ -77,3 +77,22 @@ def test_results_do_not_depend_on_input_order(spark):
     shuffled = df.repartition(7, "vid").sortWithinPartitions("time")
     for query in (exit_lanes.exit_lane_counts, speeding.speeding_report, segment_speeds.segment_fastest_vehicle):
         assert sorted(map(tuple, query(df).collect())) == sorted(map(tuple, query(shuffled).collect()))
+
+
+def test_backfill_table_replaces_only_recomputed_hours(spark, scratch):
+    first = reports(spark, [(1, 0, 10, 1, 50, 0, 4, 0, 52), (2, 0, 3700, 1, 50, 0, 4, 0, 52)])
+    path = f"{scratch}/backfill"
+    exit_lanes.write_backfill(exit_lanes.exit_lane_counts_backfill(first), path)
+    later = reports(spark, [(3, 5, 3650, 2, 50, 1, 4, 0, 52), (4, 5, 3610, 2, 50, 1, 4, 0, 52)])
+    exit_lanes.write_backfill(exit_lanes.exit_lane_counts_backfill(later), path)
+    got = sorted((r.hour_start, r.xway, r.first_time, r.n_reports) for r in spark.read.parquet(path).collect())
+    assert got == [(0, 0, 10, 1), (3600, 1, 3610, 2)]
+
+
+def test_clean_reports_table(spark, scratch):
+    from laneflow.plans import traffic
+
+    rows = [(1, 0, 10, 1, 50, 0, 4, 0, 52), (1, 0, 10, 1, 50, 0, 4, 0, 52), (2, 1, 20, 1, 50, 0, 4, 0, 52)]
+    traffic.write_clean_reports(reports(spark, rows), f"{scratch}/clean")
+    back = spark.read.parquet(f"{scratch}/clean")
+    assert sorted((r.report_seq, r.batch_id) for r in back.collect()) == [(1, 0), (2, 1)]
