@@ -22,6 +22,7 @@ from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.joins import bounded_side
 from laneflow.operators.lateness import attach_watermarks, is_late, summary_watermarks, unit_summary
 from laneflow.plans import segment_speeds, speeding
+from laneflow.sources.sinks import write_csv
 from laneflow.sources.tables import read_job_requests, read_position_reports
 
 FLAGS = ("input", "output", "startSegment", "endSegment", "time", "speed", "segment", "output1", "output2")
@@ -179,6 +180,35 @@ def segment_fastest_requested(reports: DataFrame, requests: DataFrame) -> DataFr
     return segment_speeds.finish_periods(periods, keys=["request_id"]).select("request_id", "vid", "xway", "avg_speed")
 
 
+def write_request_outputs(results: DataFrame, requests: DataFrame, base_dir: str, job: str,
+                          flag: str = "output") -> list[str]:
+    """Write each valid request's rows to its own output path, as CSV.
+
+    The paths are those given with ``flag`` (relative paths resolve below
+    ``base_dir``); a request without the flag gets no file.  Repeated
+    submissions naming the same path are written once, from the earliest
+    request.  The list of paths comes from the request table (one entry per
+    submission), not from the data.  Returns the written folders.
+    """
+    targets = (
+        validate_requests(requests)
+        .where((F.col("job") == job) & F.col("valid") & F.col(flag).isNotNull())
+        .groupBy(flag).agg(F.min("request_id").alias("request_id"))
+        .collect()
+    )
+    results = results.persist()
+    written = []
+    try:
+        for target in targets:
+            path = target[flag] if target[flag].startswith("/") else f"{base_dir.rstrip('/')}/{target[flag]}"
+            rows = results.where(F.col("request_id") == target["request_id"]).drop("request_id")
+            write_csv(rows, path)
+            written.append(path)
+    finally:
+        results.unpersist()
+    return written
+
+
 def job_request_validation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_request_validation(read_job_requests(spark, tables_dir))
 

@@ -42,3 +42,27 @@ def test_problems(spark):
     assert got[4].valid and got[4].segment == -7
     assert got[5].problems == ["missing:input"]
     assert got[6].problems == ["bad:speed"] and got[6].speed_limit is None
+
+
+def test_request_outputs_and_cli(spark, scratch):
+    import os
+
+    from laneflow import cli
+    from laneflow.sources.tables import read_job_requests, read_position_reports
+
+    tables = data_dir("sf0.001")
+    reqs, reports = read_job_requests(spark, tables), read_position_reports(spark, tables)
+    result = requests.speeding_reports_requested(reports, reqs)
+    written = requests.write_request_outputs(result, reqs, scratch, "speeding_report")
+    assert written and all(os.path.isdir(p) for p in written)
+    # Made-up command lines: one valid, one with a non-integer speed.
+    landed = os.path.join(scratch, "feed")
+    os.makedirs(landed)
+    with open(os.path.join(landed, "0000.csv"), "w") as fh:
+        fh.write("10,1,70,0,4,0,52\n20,1,80,0,4,0,52\n")
+    out = os.path.join(scratch, "speeding")
+    flags = ["-input", landed, "-startSegment", "51", "-endSegment", "53", "-time", "3600", "-speed", "60", "-output", out]
+    assert cli.run(spark, "speeding_report", flags) == 0
+    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.startswith("part-"))
+    assert text == "10,0,1,[ 1 ]\n"
+    assert cli.run(spark, "speeding_report", flags[:-4] + ["-speed", "60.5"]) == 2
