@@ -22,6 +22,7 @@ from laneflow.functions.fields import (
 )
 from laneflow.operators.filtering import keep_rows
 from laneflow.operators.joins import join_small
+from laneflow.sources.sinks import write_table
 from laneflow.sources.tables import read_report_lines
 
 # Fields each job reads (0 time, 1 vid, 2 spd, 3 xway, 4 lane, 5 dir, 6 seg).
@@ -73,6 +74,16 @@ def split_reports_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame, D
     return typed_reports(decoded).select(*REPORT_COLUMNS), rejects(decoded).select(*REJECT_COLUMNS), decoded
 
 
+def write_reports_and_quarantine(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:
+    """Decode once and write the typed reports and the quarantine as tables."""
+    good, bad, decoded = split_reports_and_rejects(lines)
+    try:
+        write_table(good, reports_path)
+        write_table(bad, quarantine_path)
+    finally:
+        decoded.unpersist()
+
+
 def report_line_job_validity(lines: DataFrame) -> DataFrame:
     """Per line: which job can use it (every field that job reads parses)."""
     decoded = decode_lines(lines)

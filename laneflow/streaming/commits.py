@@ -54,6 +54,12 @@ class CommitLog:
         finally:
             out.close()
 
+    def epochs(self) -> list[str]:
+        """Names of the committed micro-batches, in order (one directory listing)."""
+        if not self._fs.exists(self._root):
+            return []
+        return sorted(st.getPath().getName() for st in self._fs.listStatus(self._root))
+
     def committed(self) -> list[tuple[str, str]]:
         """(epoch, attempt) of every committed micro-batch, in epoch order."""
         if not self._fs.exists(self._root):

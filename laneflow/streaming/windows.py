@@ -68,10 +68,11 @@ class BatchOrderedWindows:
 
     # -- state ------------------------------------------------------------
     def _last_state(self):
-        done = [(e, a) for e, a in self.log.committed() if e != "final"]
+        done = [e for e in self.log.epochs() if e != "final"]
         if not done:
             return None, None, None
-        epoch, attempt = done[-1]
+        epoch = done[-1]
+        attempt = self.log.attempt_of(epoch)
         folder = self.log.folder("state", epoch, attempt)
         note = self.log.note_of(epoch)
         wm = int(note) if note not in (None, "") else None

@@ -30,3 +30,12 @@ def test_file_quality_chunking_does_not_change_results(spark):
     whole = sorted(map(tuple, ingest.report_file_quality(lines).collect()))
     chunked = sorted(map(tuple, ingest.report_file_quality(lines, chunk_lines=7).collect()))
     assert whole == chunked
+
+
+def test_write_reports_and_quarantine(spark, scratch):
+    lines = spark.read.parquet(f"{data_dir('odd')}/report_lines.parquet")
+    ingest.write_reports_and_quarantine(lines, f"{scratch}/reports", f"{scratch}/quarantine")
+    good = spark.read.parquet(f"{scratch}/reports")
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert good.count() + bad.count() == lines.count()
+    assert sorted(map(tuple, good.collect())) == sorted(map(tuple, ingest.decode_report_lines(lines).collect()))

@@ -91,3 +91,39 @@ def test_upsert_equals_backfill(spark, scratch):
     reports = spark.read.parquet(f"{data_dir('odd')}/position_reports.parquet")
     got = exit_lane_counts_upsert(spark, reports, f"{scratch}/table", n_runs=3)
     assert _rows(got) == _rows(exit_lanes.exit_lane_counts_backfill(reports).select(got.columns))
+
+
+class _DiesBeforeCommit(BatchOrderedWindows):
+    """Fails one micro-batch after writing its outputs, before committing it."""
+
+    def __init__(self, *args, die_at: int):
+        super().__init__(*args)
+        self.die_at = die_at
+
+    def __call__(self, batch, epoch_id):
+        if epoch_id == self.die_at:
+            log = self.log
+            commit = log.commit
+            log.commit = lambda *a, **k: (_ for _ in ()).throw(RuntimeError("lost before commit"))
+            try:
+                super().__call__(batch, epoch_id)
+            finally:
+                log.commit = commit
+        else:
+            super().__call__(batch, epoch_id)
+
+
+def test_crash_before_commit_then_restart_gives_exact_result(spark, scratch):
+    import pytest
+
+    reports = spark.read.parquet(f"{data_dir('sf0.001')}/position_reports.parquet")
+    landed, job, ckpt = f"{scratch}/landed", f"{scratch}/job", f"{scratch}/ckpt"
+    for i, (lo, hi) in enumerate([(0, 500), (501, 1000), (1001, 1500), (1501, 10**9)]):
+        _stage(spark, reports, landed, lo, hi, i)
+    dying = _DiesBeforeCommit(spark, job, streams.exit_lane_spec(), die_at=2)
+    with pytest.raises(Exception):
+        run_available(spark, streams.report_stream(spark, f"{landed}/*/*.parquet"), dying, ckpt)
+    again = BatchOrderedWindows(spark, job, streams.exit_lane_spec())
+    run_available(spark, streams.report_stream(spark, f"{landed}/*/*.parquet"), again, ckpt)
+    again.flush()
+    assert _rows(again.read_output(streams.EXIT_LANE_SCHEMA)) == _rows(exit_lanes.exit_lane_counts(reports))
