@@ -10,8 +10,8 @@ The fastest-vehicle rollup groups the hourly rows into periods of
 ``rollup_s`` (ten hours by default).  Hourly rows are ordered by hour, then by
 arrival of their first report; the highest average wins and the earliest row
 in that order wins ties.  The period row's expressway is that of the period's
-*first* hourly row, not the winner's -- kept as the behaviour users of the
-original job rely on.
+*first* hourly row, not the winner's: the period is labelled by where its
+traffic was first seen.
 
 Both outputs come from one hourly stage; ``segment_speed_outputs`` persists it
 once and feeds both.
