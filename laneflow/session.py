@@ -34,17 +34,19 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Also registers it as the SparkContext checkpoint folder so that
-    ``DataFrame.checkpoint()`` writes there.
+    Falls back to a checkpoint folder already set on the SparkContext
+    (``SparkContext.setCheckpointDir``).  Registers the folder as the
+    SparkContext checkpoint folder so that ``DataFrame.checkpoint()`` writes
+    there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(checkpoints and streaming state are written below it)"
         )
     root = root.rstrip("/")
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
