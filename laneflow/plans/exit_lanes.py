@@ -13,6 +13,9 @@ only adds rows to groups whose partial aggregates are combined map-side.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,14 +81,27 @@ def exit_lane_counts_backfill(reports: DataFrame, lane: int = EXIT_LANE, window_
     )
 
 
-def write_backfill(counts: DataFrame, path: str) -> None:
-    """Write backfilled counts, replacing only the hours present in ``counts``.
+def write_backfill(counts: DataFrame, path: str) -> str:
+    """Add a backfill to the table at ``path``; it replaces the same hours.
 
-    The table is partitioned by ``hour_start``; with dynamic partition
-    overwrite an earlier backfill of the same hours is replaced and every
-    other hour is left as it was.
+    Each backfill is written as a new version folder (``run=<id>``, ids sort
+    by time), partitioned by ``hour_start``; nothing earlier is deleted.
+    ``read_backfill`` returns, per hour, the rows of the newest version that
+    has that hour, so a backfill replaces exactly the hours it recomputed and
+    leaves every other hour as it was.  Returns the version folder.
     """
-    write_table(counts, path, mode="overwrite", partition_by="hour_start")
+    version = f"{path.rstrip('/')}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_table(counts, version, partition_by="hour_start")
+    return version
+
+
+def read_backfill(spark: SparkSession, path: str) -> DataFrame:
+    """The backfill table: per hour, the newest version's rows."""
+    versions = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/run=*")
+    newest = versions.groupBy("hour_start").agg(F.max("run").alias("run"))
+    return versions.join(newest, ["hour_start", "run"], "left_semi").select(
+        "hour_start", "xway", "first_time", "lane", "n_reports"
+    )
 
 
 def late_exit_lane_reports(reports: DataFrame, lane: int = EXIT_LANE, window_s: int = HOUR_S) -> DataFrame:

@@ -22,11 +22,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, sort_by=None)
     out.write.mode("errorifexists").option("header", "false").option("quote", "\u0000").csv(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
-    """Write a Parquet table; ``partition_by`` with mode ``overwrite`` replaces only the partitions written."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by=None) -> None:
+    """Write a new Parquet table at ``path`` (refuses to overwrite)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

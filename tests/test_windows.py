@@ -85,7 +85,7 @@ def test_backfill_table_replaces_only_recomputed_hours(spark, scratch):
     exit_lanes.write_backfill(exit_lanes.exit_lane_counts_backfill(first), path)
     later = reports(spark, [(3, 5, 3650, 2, 50, 1, 4, 0, 52), (4, 5, 3610, 2, 50, 1, 4, 0, 52)])
     exit_lanes.write_backfill(exit_lanes.exit_lane_counts_backfill(later), path)
-    got = sorted((r.hour_start, r.xway, r.first_time, r.n_reports) for r in spark.read.parquet(path).collect())
+    got = sorted((r.hour_start, r.xway, r.first_time, r.n_reports) for r in exit_lanes.read_backfill(spark, path).collect())
     assert got == [(0, 0, 10, 1), (3600, 1, 3610, 2)]
 
 
