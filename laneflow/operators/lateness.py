@@ -10,7 +10,8 @@ The rule needs, per unit, the greatest event time over all earlier units -- a
 prefix maximum.  It is computed on a per-unit summary (one row per unit and
 group, a partial-aggregated scan), so the only global ordering step works on a
 table whose size is the number of arrival units, not the number of reports;
-the summary is then joined back through ``join_small``.
+the summary is then joined back through ``attach_watermarks`` (a
+size-checked broadcast).
 """
 
 from __future__ import annotations
