@@ -127,3 +127,43 @@ def test_crash_before_commit_then_restart_gives_exact_result(spark, scratch):
     run_available(spark, streams.report_stream(spark, f"{landed}/*/*.parquet"), again, ckpt)
     again.flush()
     assert _rows(again.read_output(streams.EXIT_LANE_SCHEMA)) == _rows(exit_lanes.exit_lane_counts(reports))
+
+
+def test_any_split_into_micro_batches_gives_the_batch_result(spark, scratch):
+    import random
+
+    reports = spark.read.parquet(f"{data_dir('odd')}/position_reports.parquet").persist()
+    top = reports.agg({"batch_id": "max"}).collect()[0][0]
+    rng = random.Random(3)
+    cuts = sorted(rng.sample(range(1, top), 4))
+    bounds = list(zip([0, *cuts], [*cuts, top + 1]))
+    cases = [
+        (streams.exit_lane_spec, streams.EXIT_LANE_SCHEMA, None, exit_lanes.exit_lane_counts),
+        (streams.speeding_spec, streams.SPEEDING_SCHEMA, None, speeding.speeding_report),
+        (streams.segment_spec, streams.SEGMENT_SCHEMA, "fastest", segment_speeds.segment_fastest_vehicle),
+    ]
+    for k, (spec, schema, kind, batch_query) in enumerate(cases):
+        handler = BatchOrderedWindows(spark, f"{scratch}/job{k}", spec())
+        for epoch, (lo, hi) in enumerate(bounds):
+            handler(reports.where((reports.batch_id >= lo) & (reports.batch_id < hi)), epoch)
+        handler.flush()
+        assert _rows(handler.read_output(schema, kind)) == _rows(batch_query(reports))
+    reports.unpersist()
+
+
+def test_live_counts_never_below_the_exact_rule(spark, scratch):
+    from laneflow.streaming.live import exit_lane_counts_live, start_csv
+
+    reports = spark.read.parquet(f"{data_dir('sf0.001')}/position_reports.parquet")
+    landed = f"{scratch}/landed"
+    for i, (lo, hi) in enumerate([(0, 400), (401, 800), (801, 1200), (1201, 10**9)]):
+        _stage(spark, reports, landed, lo, hi, i)
+    live = exit_lane_counts_live(streams.report_stream(spark, f"{landed}/*/*.parquet"))
+    start_csv(live, f"{scratch}/out", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    got = spark.read.schema(streams.EXIT_LANE_SCHEMA).csv(f"{scratch}/out").collect()
+    exact = {(r.first_time // 3600, r.xway): r.n_reports for r in exit_lanes.exit_lane_counts(reports).collect()}
+    assert got
+    for r in got:
+        key = (r.first_time // 3600, r.xway)
+        if key in exact:
+            assert r.n_reports >= exact[key]
