@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from laneflow.operators.lateness import drop_late
 from laneflow.plans import exit_lanes, segment_speeds, speeding
 from laneflow.plans.ingest import LANE_COUNT_FIELDS, SEGMENT_SPEED_FIELDS, SPEEDING_FIELDS, decode_lines, rejects, typed_reports
+from laneflow.session import checkpoint_root
 from laneflow.sources.landed import read_landed_lines
 from laneflow.sources.sinks import write_csv, write_table
 
@@ -38,9 +39,15 @@ def _require_int(name: str, value, bits: int = 64) -> int:
 def _arrivals(kept: DataFrame, window_s: int) -> DataFrame:
     """Late lines dropped; arrival columns named like report columns.
 
-    The file's arrival rank becomes ``batch_id`` and the line number
-    ``report_seq``, so the report aggregates apply unchanged.
+    The kept lines (decoded, filtered to the job's reports, a few columns)
+    are checkpointed to the shared checkpoint folder first: the per-file
+    watermark summary and the aggregation then both read that small table
+    instead of reading and decoding the landed text twice more.  The file's
+    arrival rank becomes ``batch_id`` and the line number ``report_seq``, so
+    the report aggregates apply unchanged.
     """
+    checkpoint_root(kept.sparkSession)
+    kept = kept.checkpoint(eager=True)
     live = drop_late(kept, window_s, unit_cols=["file_name"], order_cols=FILE_ORDER, position="line_no")
     return live.withColumn("batch_id", F.col("unit_ord")).withColumn("report_seq", F.col("line_no"))
 
