@@ -167,3 +167,37 @@ def test_live_counts_never_below_the_exact_rule(spark, scratch):
         key = (r.first_time // 3600, r.xway)
         if key in exact:
             assert r.n_reports >= exact[key]
+
+
+def test_live_chained_windows_equal_exact_results_on_timely_input(spark, scratch):
+    """Without late reports the live results are the exact ones minus still-open windows."""
+    from laneflow.streaming import live as live_mod
+    from laneflow.streaming.live import start_csv
+
+    reports = spark.read.parquet(f"{data_dir('sf0.001')}/position_reports.parquet")
+    # Keep only reports that arrive in time order, so no report is late under any rule.
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    order = Window.orderBy("batch_id", "report_seq").rowsBetween(Window.unboundedPreceding, -1)
+    timely = reports.withColumn("_prev", F.max("time").over(order)).where(
+        F.col("_prev").isNull() | (F.col("time") >= F.col("_prev"))
+    ).drop("_prev")
+    landed = f"{scratch}/landed"
+    for i, (lo, hi) in enumerate([(0, 600), (601, 1200), (1201, 10**9)]):
+        _stage(spark, timely, landed, lo, hi, i)
+    src = f"{landed}/*/*.parquet"
+    cases = [
+        (live_mod.speeding_report_live, speeding.speeding_report, streams.SPEEDING_SCHEMA),
+        (live_mod.segment_speeds_live, segment_speeds.segment_vehicle_speeds, streams.SEGMENT_SCHEMA),
+        (live_mod.segment_fastest_live, segment_speeds.segment_fastest_vehicle, streams.SEGMENT_SCHEMA),
+    ]
+    for k, (live_query, exact_query, schema) in enumerate(cases):
+        out = f"{scratch}/out{k}"
+        start_csv(live_query(streams.report_stream(spark, src)), out, f"{scratch}/ck{k}", available_now=True).awaitTermination()
+        got = _rows(spark.read.schema(schema).csv(out))
+        exact = _rows(exact_query(timely))
+        assert got and len(got) <= len(exact)
+        remaining = list(exact)
+        for row in got:
+            remaining.remove(row)  # every live row is an exact row
