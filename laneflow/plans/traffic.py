@@ -101,11 +101,12 @@ def top_reporting_vehicles(reports: DataFrame, k: int = 10) -> DataFrame:
     """The k vehicles with most reports: (rank, vid, n_reports, share).
 
     Ties rank the smaller id first.  The top-k is a distributed
-    take-ordered; the share's denominator is a scalar subquery.
+    take-ordered; the share's denominator is a scalar subquery over the same
+    per-vehicle aggregate, whose shuffle Spark reuses.
     """
     kept = distinct_reports(reports.select("report_seq", "vid"))
-    total = kept.select(F.count(F.lit(1))).scalar()
     per_vehicle = kept.groupBy("vid").agg(F.count(F.lit(1)).alias("n_reports"))
+    total = per_vehicle.select(F.sum("n_reports")).scalar()
     top = per_vehicle.orderBy(F.col("n_reports").desc(), F.col("vid").asc()).limit(k)
     ranked = Window.orderBy(F.col("n_reports").desc(), F.col("vid").asc())
     return top.select(
