@@ -95,3 +95,26 @@ def test_exit_lane_counts_and_fastest_match_python(spark):
             best = max(hs, key=lambda h: h[4])  # first of the maxima in order
             want.append((best[2], hs[0][3], best[4]))
         assert sorted(map(tuple, segment_speeds.segment_fastest_vehicle(df).collect())) == sorted(want)
+
+
+def _python_fields(line: str) -> list[str]:
+    if "," not in line:
+        return [line]
+    pieces = line.split(",")
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+def test_line_fields_match_python_rule(spark):
+    from laneflow.functions.fields import line_fields
+
+    rng = random.Random(5)
+    # Made-up lines of digits, commas, blanks and \r in random order.
+    alphabet = list("0123,,,  \r") + ["", "ab"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(2000)]
+    lines += ["", ",", ",,,", "a,", ",a", "a,,b,,", "\r", ",\r"]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i long, s string")
+    got = {r.i: list(r.f) for r in df.select("i", line_fields(F.col("s")).alias("f")).collect()}
+    for i, s in enumerate(lines):
+        assert got[i] == _python_fields(s), repr(s)
