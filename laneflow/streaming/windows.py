@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from laneflow.functions.arrival import window_end
 from laneflow.operators.dedup import distinct_reports
-from laneflow.operators.joins import MAX_BROADCAST_ROWS
+from laneflow.operators import joins
 from laneflow.operators.lateness import is_late
 from laneflow.streaming.commits import CommitLog
 
@@ -104,7 +104,7 @@ class BatchOrderedWindows:
             inner = F.max("_bmax").over(earlier)
             carried = F.lit(prev_wm).cast("bigint")
             marks = per_batch.select("batch_id", F.greatest(inner, carried).alias("watermark"))
-            if n_batches <= MAX_BROADCAST_ROWS:
+            if n_batches <= joins.MAX_BROADCAST_ROWS:
                 marks = F.broadcast(marks)
             live = kept.join(marks, "batch_id").where(~is_late(spec.window_s))
             partials = spec.partials(live)

@@ -47,3 +47,21 @@ def test_matches_reference_sql(spark, name, scale):
     n = assert_same(query(spark, tables), tables, sql)
     if scale == "odd":
         assert n > 0
+
+
+def test_shuffle_join_beyond_the_broadcast_limit(spark, monkeypatch):
+    from laneflow.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = data_dir("odd")
+        for name in ("exit_lane_counts", "segment_fastest_all_segments", "speeding_report"):
+            query, sql = CASES[name]
+            df = query(spark, tables)
+            assert_same(df, tables, sql)
+            assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
