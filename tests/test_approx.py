@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 
 from laneflow.plans import traffic
 from tests.conftest import data_dir
@@ -12,8 +13,9 @@ def _exact(tables, sql):
     return duckdb.sql(sql.replace("position_reports", f"read_parquet('{tables}/position_reports.parquet')")).fetchall()
 
 
-def test_vehicles_per_hour_estimate_within_5_percent(spark):
-    tables = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_vehicles_per_hour_estimate_within_5_percent(spark, scale):
+    tables = data_dir(scale)
     exact = {(h, x): (n, v) for h, x, n, v in _exact(tables, """
         SELECT 3600 * ("time" // 3600), xway, count(*), count(DISTINCT vid)
         FROM (SELECT DISTINCT * FROM position_reports) GROUP BY 1, 2""")}
@@ -24,8 +26,9 @@ def test_vehicles_per_hour_estimate_within_5_percent(spark):
         assert r.n_reports == n and abs(r.n_vehicles_est - v) <= 0.05 * v
 
 
-def test_heavy_hitters(spark):
-    tables = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_heavy_hitters(spark, scale):
+    tables = data_dir(scale)
     rows = _exact(tables, "SELECT vid, count(DISTINCT report_seq) FROM position_reports GROUP BY vid")
     total = sum(c for _, c in rows)
     counts = dict(rows)
@@ -35,8 +38,9 @@ def test_heavy_hitters(spark):
     assert all(abs(est - counts[v]) <= 0.01 * counts[v] for v, est in got.items())
 
 
-def test_speed_quantiles_rank_error(spark):
-    tables = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_speed_quantiles_rank_error(spark, scale):
+    tables = data_dir(scale)
     speeds = {}
     for seg, d, spd in _exact(tables, "SELECT seg, dir, spd FROM (SELECT DISTINCT * FROM position_reports)"):
         speeds.setdefault((seg, d), []).append(spd)
