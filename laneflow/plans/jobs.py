@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneflow.functions.fields import REPORT_FIELDS, fields_parse, first_bad_field
+from laneflow.operators.filtering import keep_rows
 from laneflow.operators.lateness import drop_late
 from laneflow.plans import exit_lanes, segment_speeds, speeding
-from laneflow.plans.ingest import LANE_COUNT_FIELDS, SEGMENT_SPEED_FIELDS, SPEEDING_FIELDS, decode_lines, rejects, typed_reports
+from laneflow.plans.ingest import LANE_COUNT_FIELDS, SEGMENT_SPEED_FIELDS, SPEEDING_FIELDS, decode_lines
 from laneflow.session import checkpoint_root
 from laneflow.sources.landed import read_landed_lines
 from laneflow.sources.sinks import write_csv, write_table
@@ -36,54 +38,73 @@ def _require_int(name: str, value, bits: int = 64) -> int:
     return value
 
 
+def _decode_once(lines: DataFrame, fields, keep, columns) -> tuple[DataFrame, DataFrame]:
+    """Kept lines and quarantined lines from one decoding pass.
+
+    Every line is decoded once; the lines the job keeps (its fields parse and
+    ``keep`` holds) and the lines it cannot use (a field it reads is missing
+    or bad) are tagged and checkpointed together to the shared checkpoint
+    folder.  Both outputs then read that table, so the landed text is not
+    read and decoded again for the quarantine or for the watermark summary.
+    Returns (kept rows with ``columns``, quarantine rows).
+    """
+    decoded = decode_lines(lines)
+    ok = fields_parse(fields)
+    field, reason = first_bad_field("n_fields", fields)
+    tagged = keep_rows(
+        decoded,
+        (ok & keep) | ~ok,
+        [
+            ok.alias("_ok"),
+            "file_name",
+            "file_mtime",
+            "line_no",
+            F.when(~ok, F.col("line")).alias("line"),
+            field.alias("field"),
+            reason.alias("reason"),
+            *[c for c in REPORT_FIELDS if c in columns],
+        ],
+    )
+    checkpoint_root(lines.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
+    kept = tagged.where(F.col("_ok")).select("file_name", "file_mtime", "line_no", *columns)
+    bad = tagged.where(~F.col("_ok")).select(*QUARANTINE_COLUMNS)
+    return kept, bad
+
+
 def _arrivals(kept: DataFrame, window_s: int) -> DataFrame:
     """Late lines dropped; arrival columns named like report columns.
 
-    The kept lines (decoded, filtered to the job's reports, a few columns)
-    are checkpointed to the shared checkpoint folder first: the per-file
-    watermark summary and the aggregation then both read that small table
-    instead of reading and decoding the landed text twice more.  The file's
-    arrival rank becomes ``batch_id`` and the line number ``report_seq``, so
-    the report aggregates apply unchanged.
+    The file's arrival rank becomes ``batch_id`` and the line number
+    ``report_seq``, so the report aggregates apply unchanged.
     """
-    checkpoint_root(kept.sparkSession)
-    kept = kept.checkpoint(eager=True)
     live = drop_late(kept, window_s, unit_cols=["file_name"], order_cols=FILE_ORDER, position="line_no")
     return live.withColumn("batch_id", F.col("unit_ord")).withColumn("report_seq", F.col("line_no"))
 
 
 def lane_count_result(lines: DataFrame, lane: int = 4, window_s: int = 3600) -> tuple[DataFrame, DataFrame]:
     """(counts, quarantine) of the lane-count job over landed lines."""
-    decoded = decode_lines(lines)
-    usable = typed_reports(decoded, LANE_COUNT_FIELDS)
-    kept = usable.where(F.col("lane") == lane).select("file_name", "file_mtime", "line_no", "time", "xway")
+    kept, bad = _decode_once(lines, LANE_COUNT_FIELDS, F.col("lane") == lane, ["time", "xway"])
     counts = exit_lanes.finish_window_counts(exit_lanes.window_counts(_arrivals(kept, window_s), window_s), lane)
-    return counts, rejects(decoded, LANE_COUNT_FIELDS).select(*QUARANTINE_COLUMNS)
+    return counts, bad
 
 
 def speeding_result(lines: DataFrame, start_segment: int, end_segment: int, window_s: int,
                     speed_limit: int, direction: int = 0) -> tuple[DataFrame, DataFrame]:
     """(report, quarantine) of the speeding job over landed lines."""
-    decoded = decode_lines(lines)
-    usable = typed_reports(decoded, SPEEDING_FIELDS)
     seg = F.col("seg")
-    kept = usable.where((seg >= start_segment) & (seg <= end_segment) & (F.col("dir") == direction)).select(
-        "file_name", "file_mtime", "line_no", "time", "vid", "spd", "xway"
-    )
+    keep = (seg >= start_segment) & (seg <= end_segment) & (F.col("dir") == direction)
+    kept, bad = _decode_once(lines, SPEEDING_FIELDS, keep, ["time", "vid", "spd", "xway"])
     stats = speeding.vehicle_window_stats(_arrivals(kept, window_s), window_s)
     report = speeding.summarize_windows(speeding.speeders(stats, speed_limit))
-    return report.select("first_time", "xway", "n_vehicles", "vids"), rejects(decoded, SPEEDING_FIELDS).select(
-        *QUARANTINE_COLUMNS
-    )
+    return report.select("first_time", "xway", "n_vehicles", "vids"), bad
 
 
 def segment_hourly(lines: DataFrame, segment: int, window_s: int = 3600) -> tuple[DataFrame, DataFrame]:
     """(hourly stage, quarantine) of the segment job over landed lines."""
-    decoded = decode_lines(lines)
-    usable = typed_reports(decoded, SEGMENT_SPEED_FIELDS)
-    kept = usable.where(F.col("seg") == segment).select("file_name", "file_mtime", "line_no", "time", "vid", "spd", "xway")
+    kept, bad = _decode_once(lines, SEGMENT_SPEED_FIELDS, F.col("seg") == segment, ["time", "vid", "spd", "xway"])
     hourly = segment_speeds.with_truncated_average(segment_speeds.hourly_stats(_arrivals(kept, window_s), window_s))
-    return hourly, rejects(decoded, SEGMENT_SPEED_FIELDS).select(*QUARANTINE_COLUMNS)
+    return hourly, bad
 
 
 def segment_fastest_from_hourly(hourly: DataFrame, window_s: int = 3600, rollup_s: int = 36000) -> DataFrame:

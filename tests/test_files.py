@@ -114,3 +114,20 @@ def test_golden_jobs(spark, scratch):
     assert _csv_rows(os.path.join(scratch, "q2")) == ["10,0,3,[ 1 - 2 - 6 ]", "3600,0,3,[ 6 - 7 - 8 ]"]
     assert _csv_rows(os.path.join(scratch, "q3")) == sorted(["1,0,60", "2,1,92", "3,1,99", "7,2,99", "9,1,30", "10,2,50"])
     assert _csv_rows(os.path.join(scratch, "q4")) == sorted(["3,0,99", "10,1,50"])
+
+
+def test_job_quarantine_equals_rejects_for_its_fields(spark):
+    from laneflow.plans import ingest
+    from tests.conftest import data_dir
+
+    lines = spark.read.parquet(f"{data_dir('odd')}/report_lines.parquet").select(
+        "file_name", "file_mtime", "line_no", "line"
+    )
+    cases = [
+        (jobs.lane_count_result(lines)[1], ingest.LANE_COUNT_FIELDS),
+        (jobs.speeding_result(lines, 51, 53, 3600, 60)[1], ingest.SPEEDING_FIELDS),
+        (jobs.segment_hourly(lines, 52)[1], ingest.SEGMENT_SPEED_FIELDS),
+    ]
+    for bad, fields in cases:
+        want = ingest.rejects(ingest.decode_lines(lines), fields).select(*jobs.QUARANTINE_COLUMNS)
+        assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, want.collect()))
