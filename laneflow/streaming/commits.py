@@ -70,6 +70,10 @@ class CommitLog:
     def folder(self, kind: str, epoch: str, attempt: str) -> str:
         return f"{self.job_dir}/{kind}/{epoch}-{attempt}"
 
+    def version_folder(self, kind: str, epoch: str, attempt: str) -> str:
+        """Partition-style folder, so all versions of ``kind`` read as one table."""
+        return f"{self.job_dir}/{kind}/version={epoch}-{attempt}"
+
     def committed_folders(self, kind: str) -> list[str]:
         paths = []
         for epoch, attempt in self.committed():

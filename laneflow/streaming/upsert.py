@@ -38,18 +38,28 @@ class ExitLaneCountTable:
         self.window_s = window_s
         self.log = CommitLog(spark, table_dir)
 
+    _SCHEMAS = {
+        "counts": "xway long, first_time long, lane long, n_reports long, version string, hour_start long",
+        "seen": "report_seq long, version string, hour_start long",
+    }
+
     def _versions(self, kind: str) -> DataFrame | None:
-        runs = [(e, a) for e, a in self.log.committed()]
+        """Rows of every committed run's ``kind`` version, with the run id.
+
+        One scan over all committed version folders (a fixed schema, so a run
+        that wrote no rows is simply empty); the run id is the ``version``
+        partition value without its attempt suffix.
+        """
+        runs = self.log.committed()
         if not runs:
             return None
-        frames = [
-            self.spark.read.parquet(self.log.folder(kind, e, a)).withColumn("run", F.lit(e))
-            for e, a in runs
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        folders = [self.log.version_folder(kind, e, a) for e, a in runs]
+        rows = (
+            self.spark.read.schema(self._SCHEMAS[kind])
+            .option("basePath", f"{self.log.job_dir}/{kind}")
+            .parquet(*folders)
+        )
+        return rows.withColumn("run", F.regexp_extract("version", r"^(.+)-[0-9a-f]{12}$", 1)).drop("version")
 
     def current(self) -> DataFrame:
         """The count table: per hour, the latest committed version."""
@@ -87,9 +97,9 @@ class ExitLaneCountTable:
             ).agg(F.sum("n_reports").alias("n_reports"), F.min("first_time").alias("first_time"))
             merged.select(
                 "hour_start", "xway", "first_time", F.lit(self.lane).cast("bigint").alias("lane"), "n_reports"
-            ).write.partitionBy("hour_start").parquet(self.log.folder("counts", run_id, attempt))
+            ).write.partitionBy("hour_start").parquet(self.log.version_folder("counts", run_id, attempt))
             fresh.select("hour_start", "report_seq").write.partitionBy("hour_start").parquet(
-                self.log.folder("seen", run_id, attempt)
+                self.log.version_folder("seen", run_id, attempt)
             )
             fresh.unpersist()
         finally:

@@ -201,3 +201,16 @@ def test_live_chained_windows_equal_exact_results_on_timely_input(spark, scratch
         remaining = list(exact)
         for row in got:
             remaining.remove(row)  # every live row is an exact row
+
+
+def test_upsert_run_without_exit_lane_reports(spark, scratch):
+    from laneflow.streaming.upsert import ExitLaneCountTable
+
+    cols = "report_seq long, batch_id long, time long, vid long, spd long, xway long, lane long, dir long, seg long, pos long"
+    table = ExitLaneCountTable(spark, f"{scratch}/table")
+    first = spark.createDataFrame([(1, 0, 10, 1, 50, 0, 4, 0, 52, None)], cols)
+    empty = spark.createDataFrame([(2, 1, 20, 1, 50, 0, 1, 0, 52, None)], cols)
+    late = spark.createDataFrame([(3, 2, 30, 2, 50, 0, 4, 0, 52, None), (1, 2, 10, 1, 50, 0, 4, 0, 52, None)], cols)
+    assert table.merge_run("a", first) and table.merge_run("b", empty) and table.merge_run("c", late)
+    assert not table.merge_run("c", late)
+    assert [tuple(r) for r in table.current().collect()] == [(0, 0, 10, 4, 2)]
