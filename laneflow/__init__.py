@@ -13,7 +13,9 @@ Layout:
 * ``functions`` -- column expressions: field parsing, arrival order, flags
 * ``operators`` -- reusable DataFrame steps: dedup, lateness, aggregates
 * ``plans``     -- the queries, one function per result
-* ``streaming`` -- micro-batch runners with checkpointed state
+* ``streaming`` -- micro-batch runners with checkpointed state, live
+  queries on Spark's watermark, line ingest, run-by-run upsert
+* ``cli``       -- ``spark-submit`` entry point taking a job's raw flags
 """
 
 __version__ = "0.1.0"
