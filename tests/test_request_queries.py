@@ -66,3 +66,24 @@ def test_request_outputs_and_cli(spark, scratch):
     text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.startswith("part-"))
     assert text == "10,0,1,[ 1 ]\n"
     assert cli.run(spark, "speeding_report", flags[:-4] + ["-speed", "60.5"]) == 2
+
+
+def test_one_output_folder_per_distinct_path(spark, scratch):
+    import os
+
+    from laneflow.sources.tables import read_job_requests, read_position_reports
+
+    tables = data_dir("sf0.01")
+    reqs, reports = read_job_requests(spark, tables), read_position_reports(spark, tables)
+    valid = requests.validate_requests(reqs).where("job = 'speeding_report' AND valid AND output IS NOT NULL")
+    paths = {r.output for r in valid.select("output").collect()}
+    firsts = {r.output: r.request_id for r in valid.groupBy("output").agg({"request_id": "min"})
+              .withColumnRenamed("min(request_id)", "request_id").collect()}
+    result = requests.speeding_reports_requested(reports, reqs).persist()
+    written = requests.write_request_outputs(result, reqs, scratch, "speeding_report")
+    assert sorted(written) == sorted(os.path.join(scratch, p) for p in paths)
+    for path in paths:
+        back = spark.read.schema("first_time long, xway long, n_vehicles long, vids string").csv(os.path.join(scratch, path))
+        want = result.where(result.request_id == firsts[path]).drop("request_id")
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+    result.unpersist()
