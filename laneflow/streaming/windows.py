@@ -13,11 +13,13 @@ aggregates the batch queries use:
    them with the open windows carried in state;
 4. emit the windows the new watermark has closed, keep the others open.
 
-State (open window partials, a small table per micro-batch, and the
-watermark, kept in the micro-batch's commit marker) lives on shared storage, so a restart resumes exactly where the last
-committed micro-batch left off.  ``flush`` emits the windows still open at
-the end of a finite input.  The result equals the batch query on the same
-reports however the batches are grouped into micro-batches.
+State -- the open windows' partials (a small table per micro-batch) and the
+watermark (kept in the micro-batch's commit marker) -- lives on shared
+storage, so a restart resumes exactly where the last committed micro-batch
+left off.  ``flush`` emits the windows still open at the end of a finite
+input.  Batches must arrive in ascending ``batch_id`` order and each batch
+whole within one micro-batch; then the result equals the batch query on the
+same reports however the batches are grouped into micro-batches.
 """
 
 from __future__ import annotations
