@@ -226,6 +226,15 @@ def segment_fastest_requested_query(spark: SparkSession, tables_dir: str) -> Dat
 
 
 # Reference SQL (DuckDB) over views job_requests and position_reports.
+# When a present flag counts as well formed (s, e, win, lim, g: parsed values).
+_FLAG_OK_SQL = {
+    "input": "true",
+    "startSegment": "s IS NOT NULL",
+    "endSegment": "e IS NOT NULL",
+    "time": "coalesce(win > 0, false)",
+    "speed": "lim IS NOT NULL",
+    "segment": "g IS NOT NULL",
+}
 _FLAGS_SQL = """
 WITH t AS (
   SELECT request_id, job, unnest(string_split_regex(trim(args), ' +')) AS tok,
@@ -255,7 +264,7 @@ WITH t AS (
   SELECT *, list_sort(list_filter([
 """ + ",\n".join(
     f"      CASE WHEN job = '{job}' THEN CASE WHEN NOT coalesce(has_{flag}, false) THEN 'missing:{flag}' "
-    f"WHEN NOT ({ {'input': 'true', 'startSegment': 's IS NOT NULL', 'endSegment': 'e IS NOT NULL', 'time': 'coalesce(win > 0, false)', 'speed': 'lim IS NOT NULL', 'segment': 'g IS NOT NULL'}[flag] }) THEN 'bad:{flag}' END END"
+    f"WHEN NOT ({_FLAG_OK_SQL[flag]}) THEN 'bad:{flag}' END END"
     for job, flags in REQUIRED.items() for flag in flags
 ) + """
   ], lambda x: x IS NOT NULL)) AS problems

@@ -1,9 +1,10 @@
 """Commit markers for exactly-once micro-batch outputs on shared storage.
 
 Every micro-batch writes its outputs and state into fresh folders named
-``<epoch>-<attempt>`` and then creates the marker ``_commits/<epoch>`` holding
-the attempt id (and, optionally, a short note such as the watermark).  A replayed micro-batch (Spark re-runs the last uncommitted
-one after a restart) finds its marker and does nothing; an attempt that died
+``<epoch>-<attempt>`` and then creates the marker ``_commits/<epoch>``
+holding the attempt id (and, optionally, a short note such as the
+watermark).  A replayed micro-batch (Spark re-runs the last uncommitted one
+after a restart) finds its marker and does nothing; an attempt that died
 before its marker is never read.  Nothing is deleted or overwritten.
 """
 
