@@ -11,6 +11,8 @@ from laneflow.streaming.upsert import exit_lane_counts_upsert
 from laneflow.streaming.windows import BatchOrderedWindows, run_available
 from tests.conftest import data_dir
 
+COLS = "report_seq long, batch_id long, time long, vid long, spd long, xway long, lane long, dir long, seg long, pos long"
+
 
 def _stage(spark, reports, folder, lo, hi, index):
     path = f"{folder}/part-{index:03d}"
@@ -194,7 +196,8 @@ def test_live_chained_windows_equal_exact_results_on_timely_input(spark, scratch
     ]
     for k, (live_query, exact_query, schema) in enumerate(cases):
         out = f"{scratch}/out{k}"
-        start_csv(live_query(streams.report_stream(spark, src)), out, f"{scratch}/ck{k}", available_now=True).awaitTermination()
+        query = start_csv(live_query(streams.report_stream(spark, src)), out, f"{scratch}/ck{k}", available_now=True)
+        query.awaitTermination()
         got = _rows(spark.read.schema(schema).csv(out))
         exact = _rows(exact_query(timely))
         assert got and len(got) <= len(exact)
@@ -206,7 +209,7 @@ def test_live_chained_windows_equal_exact_results_on_timely_input(spark, scratch
 def test_upsert_run_without_exit_lane_reports(spark, scratch):
     from laneflow.streaming.upsert import ExitLaneCountTable
 
-    cols = "report_seq long, batch_id long, time long, vid long, spd long, xway long, lane long, dir long, seg long, pos long"
+    cols = COLS
     table = ExitLaneCountTable(spark, f"{scratch}/table")
     first = spark.createDataFrame([(1, 0, 10, 1, 50, 0, 4, 0, 52, None)], cols)
     empty = spark.createDataFrame([(2, 1, 20, 1, 50, 0, 1, 0, 52, None)], cols)
