@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.llm.chunks import ChunkEncoder
+from laneflow.llm.chunks import ChunkMemory, encode_text
 from laneflow.llm.tables import read_table, tokenizer_file
 
 WORD_END = " "  # stands for the end-of-word suffix; never part of a word
@@ -58,8 +58,8 @@ class BpeCodec:
         self._read_merges(model)
         self._read_texts({**{t: i for t, i in model["vocab"].items()}, **self._special})
         self.compatible = lru_cache(1 << 17)(self.compatible)
-        self._words = ChunkEncoder(lambda word: array("i", self.encode_word(word)).tobytes())
-        self.chunks = ChunkEncoder(self._encode_chunk)
+        self._words = ChunkMemory(lambda word: array("i", self.encode_word(word)).tobytes())
+        self.chunks = ChunkMemory(self._encode_chunk)
 
     def _read_merges(self, model: dict) -> None:
         vocab = model["vocab"]
@@ -138,7 +138,7 @@ class BpeCodec:
         return b"".join(packed)
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(self.chunks.encode_text(text), np.int32)
+        return np.frombuffer(encode_text(self.chunks, text), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """Token texts joined by one space; ids outside the vocabulary are skipped."""

@@ -1,15 +1,16 @@
-"""Encoding text chunk by chunk with a bounded memory of recent chunks."""
+"""A bounded memory for work that repeats with the words of a text."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 MAX_CHUNKS = 350_000
 LONGEST_KEPT = 64
 
 
-class ChunkEncoder(dict):
-    """Maps a chunk of text to its packed token ids, remembering recent chunks.
+class ChunkMemory(dict):
+    """Results of a function of a chunk of text, remembering recent chunks.
 
     Words repeat, so most chunks are found in memory.  When ``MAX_CHUNKS``
     chunks are held they become the older generation and the one before is
@@ -17,29 +18,28 @@ class ChunkEncoder(dict):
     ``LONGEST_KEPT`` are never kept.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], Any]):
         super().__init__()
-        self._encode = encode
-        self._older: dict[str, bytes] = {}
+        self._compute = compute
+        self._older: dict[str, Any] = {}
 
-    def __missing__(self, chunk: str) -> bytes:
-        packed = self._older.get(chunk)
-        if packed is None:
-            packed = self._encode(chunk) if chunk else b""
+    def __missing__(self, chunk: str) -> Any:
+        result = self._older.get(chunk)
+        if result is None:
+            result = self._compute(chunk)
         if len(chunk) <= LONGEST_KEPT:
             if len(self) >= MAX_CHUNKS:
                 self._older = dict(self)
                 self.clear()
-            self[chunk] = packed
-        return packed
-
-    def encode_text(self, text: str | None) -> bytes:
-        """Packed ids of a whole text; a null text counts as empty.
-
-        Splitting at spaces and line feeds is exact for tokenizers that drop
-        white space before they form words: no token, normal form or special
-        token crosses a blank.
-        """
-        if not text:
-            return b""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+            self[chunk] = result
+        return result
+
+
+def encode_text(chunks: ChunkMemory, text: str | None) -> bytes:
+    """Packed ids of a whole text; a null text counts as empty.
+
+    Splitting at spaces and line feeds is exact for tokenizers that drop white
+    space before they form words: no token, normal form or special token
+    crosses a blank.
+    """
+    return b"".join(map(chunks.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
