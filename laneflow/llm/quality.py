@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneflow.llm.sampling import hash_sample
 from laneflow.llm.tables import read_table
 
 # Most rows of either kind that the classifier is fitted on.
@@ -118,12 +119,6 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """About ``size`` rows, chosen by a hash of ``doc_id``; fewer if there are fewer."""
-    share = min(1.0, size / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
-
-
 def _feature_rows(docs: DataFrame) -> np.ndarray:
     """Features of a bounded sample, as an array on the driver."""
 
@@ -146,12 +141,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     known = labels.where("doc_id is not null and quality is not null").where(~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.min("quality").alias("good"))
     prior = known.agg(F.avg("good")).first()[0]
-    trusted = _sample(known.where("good = 1"), max_rows, 1).select("doc_id")
+    trusted = hash_sample(known.where("good = 1"), max_rows, "doc_id", 1).select("doc_id")
     texts = docs.select("doc_id", "text")
     positive = _feature_rows(texts.join(F.broadcast(trusted), "doc_id", "left_semi"))
     if not len(positive):
         return None
-    return fit(positive, _feature_rows(_sample(texts.where(~held_out(F.col("doc_id"))), max_rows, 2)), prior)
+    return fit(positive, _feature_rows(hash_sample(texts.where(~held_out(F.col("doc_id"))), max_rows, "doc_id", 2)), prior)
 
 
 def quality_column(text: Column, model: QualityModel | None) -> Column:
