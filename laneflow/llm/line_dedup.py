@@ -16,8 +16,8 @@ edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from laneflow.session import new_run_dir
 
 MIN_CHARS = 30  # shorter lines, such as headings or closing words, may repeat
 BLOCK_ROWS = 512
+PAIRS_AT_ONCE = 1 << 16
 
 
 def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -64,18 +65,21 @@ def segment_keys(max_edits: int) -> Column:
 def _later_copies(blocks: DataFrame, max_edits: int) -> DataFrame:
     """``line_id`` and ``length`` of lines that are near an earlier line of their block."""
 
+    def check(pairs: list[tuple]) -> pd.DataFrame:
+        near = within_edits([a["line"] for a, _ in pairs], [b["line"] for _, b in pairs], max_edits)
+        later = [b for (_, b), found in zip(pairs, near, strict=True) if found]
+        return pd.DataFrame({"line_id": [b["line_id"] for b in later], "length": [b["length"] for b in later]})
+
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = []
         for batch in batches:
-            for members in batch["members"]:
-                # Members are sorted by place, so i stands before j.
-                i, j = np.triu_indices(len(members), 1)
-                lengths = np.array([m["length"] for m in members])
-                ids = np.array([m["line_id"] for m in members])
-                likely = (np.abs(lengths[i] - lengths[j]) <= max_edits) & (ids[i] != ids[j])
-                i, j = i[likely], j[likely]
-                near = within_edits([members[x]["line"] for x in i], [members[x]["line"] for x in j], max_edits)
-                later = np.unique(j[near])
-                yield pd.DataFrame({"line_id": ids[later], "length": lengths[later]})
+            for members in batch["members"]:  # sorted by place
+                pairs += [(a, b) for a, b in combinations(members, 2)
+                          if a["line_id"] != b["line_id"] and abs(a["length"] - b["length"]) <= max_edits]
+                if len(pairs) >= PAIRS_AT_ONCE:
+                    yield check(pairs)
+                    pairs = []
+        yield check(pairs)
 
     return blocks.select("members").mapInPandas(verify, "line_id long, length int").distinct()
 
@@ -135,6 +139,17 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = MI
                        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
 
 
+def without_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``docs`` with shortened texts; a document of which nothing new is left goes.
+
+    ``n_chars``, where there is such a column, follows the text.
+    """
+    cleaned = drop_repeated_lines(docs, max_edits, min_chars)
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | (F.trim(F.translate("text", "\n", " ")) != ""))
+    columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[columns.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
+
+
 def drop_repeated_lines_query(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without repeated lines."""
     cleaned = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

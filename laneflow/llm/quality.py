@@ -29,6 +29,7 @@ from laneflow.llm.tables import read_table
 
 # Most rows of either kind that the classifier is fitted on.
 MAX_TRAINING_ROWS = 15_000
+THRESHOLD = 0.3  # texts that score less are rejected
 PIECE = 1 << 20
 SYMBOLS = [b for b in range(33, 127) if not chr(b).isalnum()]
 
@@ -162,7 +163,7 @@ def quality_column(text: Column, model: QualityModel | None) -> Column:
     return score(text)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row of ``docs``.
 
     Null texts score as empty ones.  Repeated rows and null ids keep their own

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from laneflow.llm.components import connected_components
 from laneflow.llm.storage import checkpointed
 from laneflow.llm.tables import read_table
+from laneflow.operators.joins import bounded_side, join_small
 
 BITS = 64
 HASHES_AT_ONCE = 1 << 16
@@ -131,6 +132,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     return marked.join(named, "code").select("doc_id", "code", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one document of each group: the one with the smallest id.
+
+    Of rows that share an id one stays; rows without an id all stay.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits)
+    copies = join_small(docs, found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    shared, _ = bounded_side(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    once = copies.join(shared, "doc_id", "left_anti")
+    repeated = copies.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated)
+
+
 def near_duplicate_query(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, with fingerprints in hexadecimal."""
     found = near_duplicates(read_table(spark, folder, "documents"))
