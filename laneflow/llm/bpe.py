@@ -29,37 +29,42 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.llm.chunks import ChunkMemory, encode_text
+from laneflow.llm.chunks import ChunkMemory, TextEncoder
 from laneflow.llm.tables import read_table, tokenizer_file
 
 WORD_END = " "  # stands for the end-of-word suffix; never part of a word
 IDS_AT_ONCE = 1 << 18
 
 
-class BpeCodec:
-    """Encoder and decoder for a tokenizer file with a plain BPE model."""
+def read_model(path: str) -> dict:
+    """The contents of a tokenizer file with a plain BPE model."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model = spec["model"]
+    odd = [k for k in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges") if model.get(k)]
+    if model["type"] != "BPE" or odd or spec.get("decoder"):
+        raise ValueError(f"{path}: only plain BPE models without a decoder are supported {odd}")
+    return spec
+
+
+class BpeEncoder:
+    """Encoder for a tokenizer file with a plain BPE model."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         library = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        model = spec["model"]
-        odd = [k for k in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges") if model.get(k)]
-        if model["type"] != "BPE" or odd or spec.get("decoder"):
-            raise ValueError(f"{path}: only plain BPE models without a decoder are supported {odd}")
+        spec = read_model(path)
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._split = library.pre_tokenizer.pre_tokenize_str
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         marks = sorted(map(re.escape, self._special), key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(marks)})") if marks else None
-        self._suffix = model.get("end_of_word_suffix") or ""
-        self._read_merges(model)
-        self._read_texts({**{t: i for t, i in model["vocab"].items()}, **self._special})
+        self._suffix = spec["model"].get("end_of_word_suffix") or ""
+        self._read_merges(spec["model"])
         self.compatible = lru_cache(1 << 17)(self.compatible)
-        self._words = ChunkMemory(lambda word: array("i", self.encode_word(word)).tobytes())
-        self.chunks = ChunkMemory(self._encode_chunk)
+        self._words = ChunkMemory(self._pack_word)
+        self._texts = TextEncoder(library, self._pack_word, self._encode_chunk)
 
     def _read_merges(self, model: dict) -> None:
         vocab = model["vocab"]
@@ -71,24 +76,23 @@ class BpeCodec:
             whole = vocab[a + b]
             self._formed[whole], self._parts[whole] = rank, (vocab[a], vocab[b])
         names = {i: t for t, i in vocab.items()}
-        self._width, self._matches = {}, ahocorasick.Automaton()
+        reachable = {}
         for token, rank in self._formed.items():
             if rank >= 0 and not self.compatible(*self._parts[token], before=rank):
                 continue  # other merges come first, so this token never appears
             text = names[token]
             if self._suffix and text.endswith(self._suffix):
                 text = text[: -len(self._suffix)] + WORD_END
-            self._width[token] = len(text)
+            reachable[text] = token
+        self._matches = ahocorasick.Automaton()
+        self._width = [0] * (max(names) + 1)
+        self._shorter = [-1] * (max(names) + 1)  # the next shorter token that begins a token
+        for text, token in reachable.items():
             self._matches.add_word(text, token)
+            self._width[token] = len(text)
+            self._shorter[token] = next((reachable[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in reachable), -1)
         self._matches.make_automaton()
 
-    def _read_texts(self, vocab: dict[str, int]) -> None:
-        texts = [b""] * (max(vocab.values()) + 1)
-        for token, i in vocab.items():
-            texts[i] = token.encode() + b" "
-        self._offsets = np.cumsum([0, *map(len, texts)])
-        self._buffer = np.frombuffer(b"".join(texts), np.uint8)
-
     def compatible(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge ranked below ``before`` joins the two tokens' edges.
 
@@ -110,24 +114,28 @@ class BpeCodec:
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word, given in the model's own alphabet."""
         text = word + WORD_END if self._suffix else word
-        options: list[list[int]] = [[] for _ in text]
+        width, shorter = self._width, self._shorter
+        untried = [-1] * len(text)  # the longest token at each position that was not tried yet
         for end, token in self._matches.iter(text):
-            options[end + 1 - self._width[token]].append(token)  # shorter ones first
+            untried[end + 1 - width[token]] = token
         tokens: list[int] = []
         at = 0
         while at < len(text):
-            while options[at]:
-                token = options[at].pop()
+            token = untried[at]
+            if token >= 0:
+                untried[at] = shorter[token]
                 if not tokens or self.compatible(tokens[-1], token):
                     tokens.append(token)
-                    at += self._width[token]
-                    break
+                    at += width[token]
+            elif tokens:
+                at -= width[tokens.pop()]
             else:
-                if not tokens:
-                    raise ValueError(f"the vocabulary does not cover {word[:40]!r}")
-                at -= self._width[tokens.pop()]
+                raise ValueError(f"the vocabulary does not cover {word[:40]!r}")
         return tokens
 
+    def _pack_word(self, word: str) -> bytes:
+        return array("i", self.encode_word(word)).tobytes()
+
     def _encode_chunk(self, chunk: str) -> bytes:
         packed = []
         for part in self._special_pattern.split(chunk) if self._special_pattern else [chunk]:
@@ -138,7 +146,20 @@ class BpeCodec:
         return b"".join(packed)
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(encode_text(self.chunks, text), np.int32)
+        return np.frombuffer(self._texts.encode(text), np.int32)
+
+
+class BpeDecoder:
+    """All token texts in one buffer, and where each begins."""
+
+    def __init__(self, path: str):
+        spec = read_model(path)
+        vocab = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+        texts = [b""] * (max(vocab.values()) + 1)
+        for token, i in vocab.items():
+            texts[i] = token.encode() + b" "
+        self._offsets = np.cumsum([0, *map(len, texts)])
+        self._buffer = np.frombuffer(b"".join(texts), np.uint8)
 
     def decode(self, ids: np.ndarray) -> str:
         """Token texts joined by one space; ids outside the vocabulary are skipped."""
@@ -154,9 +175,14 @@ class BpeCodec:
 
 
 @lru_cache(2)
-def codec(path: str) -> BpeCodec:
-    """The codec of a file, built once in each Python worker."""
-    return BpeCodec(path)
+def encoder(path: str) -> BpeEncoder:
+    """The encoder of a file, built once in each Python worker."""
+    return BpeEncoder(path)
+
+
+@lru_cache(2)
+def decoder(path: str) -> BpeDecoder:
+    return BpeDecoder(path)
 
 
 def encode_column(text: Column, path: str) -> Column:
@@ -165,7 +191,7 @@ def encode_column(text: Column, path: str) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([codec(path).encode(t) for t in texts], dtype=object)
+            yield pd.Series([encoder(path).encode(t) for t in texts], dtype=object)
 
     return encode(text)
 
@@ -176,7 +202,7 @@ def decode_column(ids: Column, path: str) -> Column:
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for lists in batches:
-            yield pd.Series([None if x is None else codec(path).decode(x) for x in lists], dtype=object)
+            yield pd.Series([None if x is None else decoder(path).decode(x) for x in lists], dtype=object)
 
     return decode(ids)
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from typing import Any
 
-MAX_CHUNKS = 350_000
+MAX_CHUNKS = 200_000
 LONGEST_KEPT = 64
 
 
@@ -35,11 +36,40 @@ class ChunkMemory(dict):
         return result
 
 
-def encode_text(chunks: ChunkMemory, text: str | None) -> bytes:
-    """Packed ids of a whole text; a null text counts as empty.
+PLAIN_WORDS = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+PLAIN_CHARS = [chr(c) for c in range(33, 127) if chr(c) != "'"]
 
-    Splitting at spaces and line feeds is exact for tokenizers that drop white
-    space before they form words: no token, normal form or special token
-    crosses a blank.
+
+class TextEncoder:
+    """Packed token ids of whole texts, for tokenizers that drop white space.
+
+    No token, normal form or special token crosses a blank, so each chunk
+    between blanks can be encoded by itself, and remembered.  Chunks of plain
+    ASCII are cut further into words, which repeat more often; that is done
+    only if the tokenizer itself cuts every pair of such characters that way.
+
+    ``encode_word`` gets plain words and ``encode_chunk`` all other chunks.
     """
-    return b"".join(map(chunks.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+
+    def __init__(self, tokenizer, encode_word: Callable[[str], bytes], encode_chunk: Callable[[str], bytes]):
+        self._words = ChunkMemory(encode_word)
+        self._chunks = ChunkMemory(self._encode)
+        self._encode_chunk = encode_chunk
+        specials = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(specials) or "(?!)")
+
+        def words(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        self._plain = all(words(a + b) == PLAIN_WORDS.findall((a + b).lower()) for a in PLAIN_CHARS for b in PLAIN_CHARS)
+
+    def _encode(self, chunk: str) -> bytes:
+        plain = self._plain and chunk.isascii() and chunk.isprintable() and "'" not in chunk
+        if plain and not self._special.search(chunk):
+            return b"".join([self._words[word] for word in PLAIN_WORDS.findall(chunk.lower())])
+        return self._encode_chunk(chunk)
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text; a null text counts as empty."""
+        return b"".join(map(self._chunks.__getitem__, text.replace("\n", " ").split(" "))) if text else b""

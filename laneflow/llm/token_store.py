@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneflow.llm import perfect_hash
-from laneflow.llm.chunks import ChunkMemory, encode_text
+from laneflow.llm.chunks import TextEncoder
 from laneflow.llm.storage import read_binary_files, write_binary_files
 from laneflow.llm.tables import read_table, tokenizer_file
 from laneflow.session import new_run_dir
@@ -41,7 +41,7 @@ HEADER = 5 * 8
 
 
 @lru_cache(2)
-def _encoder(path: str) -> tuple[ChunkMemory, int]:
+def _encoder(path: str) -> tuple[TextEncoder, int]:
     """The library's encoder for a file, and the bytes that an id needs."""
     from tokenizers import Tokenizer
 
@@ -50,10 +50,10 @@ def _encoder(path: str) -> tuple[ChunkMemory, int]:
     library.no_padding()
     width = 2 if library.get_vocab_size() <= 1 << 16 else 4
 
-    def encode(chunk: str) -> bytes:
-        return np.array(library.encode(chunk, add_special_tokens=False).ids, f"<u{width}").tobytes()
+    def encode(part: str) -> bytes:
+        return np.array(library.encode(part, add_special_tokens=False).ids, f"<u{width}").tobytes()
 
-    return ChunkMemory(encode), width
+    return TextEncoder(library, encode, encode), width
 
 
 def _shard(number: int, width: int, ids: list[bytes], keys: list, copies: list[int]) -> bytes:
@@ -79,7 +79,7 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunks, width = _encoder(tokenizer)
+        encoder, width = _encoder(tokenizer)
         end = np.array([end_id], f"<u{width}").tobytes()
         number = TaskContext.get().partitionId() << 32
         ids, keys, copies, size = [], [], [], 0
@@ -94,7 +94,7 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
                     last = key
                 keys.append(key)
                 copies.append(-nameless if key is None else copy)
-                ids.append(encode_text(chunks, text) + end)
+                ids.append(encoder.encode(text) + end)
                 size += len(ids[-1])
                 if size >= SHARD_BYTES:
                     yield pd.DataFrame({"content": [_shard(number, width, ids, keys, copies)]})
