@@ -215,12 +215,19 @@ def bpe_round_trip(docs: DataFrame, path: str) -> DataFrame:
     texts have no tokens and decode to the empty text.  Repeated rows and null
     ids keep their own rows; other columns are ignored.
     """
-    ids = docs.select("doc_id", encode_column(F.col("text"), path).alias("ids"))
-    return ids.select(
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = [encoder(path).encode(t) for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [decoder(path).decode(x) for x in ids]})
+
+    found = docs.select("doc_id", both_ways("text").alias("found")).select("doc_id", "found.ids", "found.text")
+    return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode_column(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
