@@ -25,11 +25,11 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.llm.chunks import ChunkMemory, TextEncoder
+from laneflow.llm.chunks import TextEncoder
 from laneflow.llm.tables import read_table, tokenizer_file
 
 WORD_END = " "  # stands for the end-of-word suffix; never part of a word
@@ -63,7 +63,6 @@ class BpeEncoder:
         self._suffix = spec["model"].get("end_of_word_suffix") or ""
         self._read_merges(spec["model"])
         self.compatible = lru_cache(1 << 17)(self.compatible)
-        self._words = ChunkMemory(self._pack_word)
         self._texts = TextEncoder(library, self._pack_word, self._encode_chunk)
 
     def _read_merges(self, model: dict) -> None:
@@ -142,12 +141,18 @@ class BpeEncoder:
             if part in self._special:
                 packed.append(array("i", [self._special[part]]).tobytes())
             elif part:
-                packed += [self._words[word] for word, _ in self._split(self._normalize(part))]
+                packed += [self._texts.words[word] for word, _ in self._split(self._normalize(part))]
         return b"".join(packed)
 
     def encode(self, text: str | None) -> np.ndarray:
         return np.frombuffer(self._texts.encode(text), np.int32)
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of a column of texts, which become Python objects one at a time."""
+        packed = [self._texts.encode(text.as_py()) for text in texts]
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
 
 class BpeDecoder:
     """All token texts in one buffer, and where each begins."""
@@ -173,6 +178,10 @@ class BpeDecoder:
             parts.append(self._buffer[np.arange(widths.sum()) + np.repeat(shift, widths)].tobytes())
         return b"".join(parts)[:-1].decode()
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """Texts of a column of id lists; null stays null."""
+        return pa.array((self.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists), pa.string())
+
 
 @lru_cache(2)
 def encoder(path: str) -> BpeEncoder:
@@ -188,10 +197,10 @@ def decoder(path: str) -> BpeDecoder:
 def encode_column(text: Column, path: str) -> Column:
     """Token ids (array<int>) of a text column; a null text gives no ids."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([encoder(path).encode(t) for t in texts], dtype=object)
+            yield encoder(path).encode_all(texts)
 
     return encode(text)
 
@@ -199,10 +208,10 @@ def encode_column(text: Column, path: str) -> Column:
 def decode_column(ids: Column, path: str) -> Column:
     """Text of an array<int> column of token ids; null stays null."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lists in batches:
-            yield pd.Series([None if x is None else decoder(path).decode(x) for x in lists], dtype=object)
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield decoder(path).decode_all(ids)
 
     return decode(ids)
 
@@ -216,11 +225,11 @@ def bpe_round_trip(docs: DataFrame, path: str) -> DataFrame:
     ids keep their own rows; other columns are ignored.
     """
 
-    @F.pandas_udf("ids array<int>, text string")
-    def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, text string")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids = [encoder(path).encode(t) for t in texts]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [decoder(path).decode(x) for x in ids]})
+            ids = encoder(path).encode_all(texts)
+            yield pa.StructArray.from_arrays([ids, decoder(path).decode_all(ids)], ["ids", "text"])
 
     found = docs.select("doc_id", both_ways("text").alias("found")).select("doc_id", "found.ids", "found.text")
     return found.select(

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable
 from typing import Any
 
-MAX_CHUNKS = 200_000
+MAX_CHUNKS = 150_000
 LONGEST_KEPT = 64
 
 
@@ -52,7 +52,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer, encode_word: Callable[[str], bytes], encode_chunk: Callable[[str], bytes]):
-        self._words = ChunkMemory(encode_word)
+        self.words = ChunkMemory(encode_word)
         self._chunks = ChunkMemory(self._encode)
         self._encode_chunk = encode_chunk
         specials = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
@@ -67,7 +67,7 @@ class TextEncoder:
     def _encode(self, chunk: str) -> bytes:
         plain = self._plain and chunk.isascii() and chunk.isprintable() and "'" not in chunk
         if plain and not self._special.search(chunk):
-            return b"".join([self._words[word] for word in PLAIN_WORDS.findall(chunk.lower())])
+            return b"".join([self.words[word] for word in PLAIN_WORDS.findall(chunk.lower())])
         return self._encode_chunk(chunk)
 
     def encode(self, text: str | None) -> bytes:
