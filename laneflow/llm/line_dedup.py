@@ -21,6 +21,7 @@ from itertools import combinations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from laneflow.llm.edit_distance import within_edits
 from laneflow.llm.storage import checkpointed
@@ -115,7 +116,7 @@ def repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame
     return found.groupBy("place.doc_key").agg(F.collect_set("place.line_no").alias("dropped"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
     def kept(lines: list[str], numbers: set[int]) -> str:
         return "\n".join(line for i, line in enumerate(lines) if i not in numbers)
@@ -127,7 +128,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = MI
     """``docs`` without lines that repeat an earlier line of any document.
 
     Returns columns ``doc`` (the input row), ``text`` (what is left of it) and
-    ``n_dropped``.  Lines shorter than ``min_chars`` characters always stay.
+    ``n_dropped``.  Lines shorter than ``min_chars`` characters always stay, and
+    no line is compared with them.
     Null and empty texts stay as they are; null ids sort first.  Rows that are
     equal in ``doc_id`` and ``text`` count as one document and keep the same
     lines, but a line repeated inside a document stays only once.
