@@ -43,10 +43,13 @@ def window_index(time="time", window_s=3600) -> Column:
     return idiv(time, window_s)
 
 
-def window_end(index, window_s=3600) -> Column:
-    """Exclusive end of window ``index``: ``window_s * (index + 1)``."""
+def windows_passed(time, window_s=3600) -> Column:
+    """Windows that end at or before ``time``: all with a smaller index.
+
+    Rounds down, unlike ``window_index``, and holds for any 64-bit time.
+    """
     size = window_s if isinstance(window_s, Column) else F.lit(window_s)
-    return size * (_col(index) + F.lit(1))
+    return idiv(time, size) - (_col(time) % size < 0).cast("long")
 
 
 def arrival_key(unit="batch_id", position="report_seq") -> Column:

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneflow.functions.arrival import arrival_key, window_end, window_index
+from laneflow.functions.arrival import arrival_key, window_index, windows_passed
 from laneflow.operators.joins import bounded_side
 
 # Packed arrival keys use at most this many bits (a non-negative long).
@@ -108,8 +108,7 @@ def with_watermark(kept: DataFrame, unit_cols: Sequence[str], order_cols: Sequen
 
 def is_late(window_s, time: str = "time", watermark: str = "watermark") -> Column:
     """The watermark had passed the end of the row's window."""
-    end = window_end(window_index(time, window_s), window_s)
-    return F.col(watermark).isNotNull() & (F.col(watermark) >= end)
+    return F.col(watermark).isNotNull() & (windows_passed(watermark, window_s) > window_index(time, window_s))
 
 
 def drop_late(kept: DataFrame, window_s, unit_cols: Sequence[str] = ("batch_id",),

@@ -76,8 +76,11 @@ def _arrivals(kept: DataFrame, window_s: int) -> DataFrame:
     """Late lines dropped; arrival columns named like report columns.
 
     The file's arrival rank becomes ``batch_id`` and the line number
-    ``report_seq``, so the report aggregates apply unchanged.
+    ``report_seq``, so the report aggregates apply unchanged.  Text can hold
+    any 64-bit speed, so speeds are summed as decimals.
     """
+    if "spd" in kept.columns:
+        kept = kept.withColumn("spd", F.col("spd").cast("decimal(19,0)"))
     live = drop_late(kept, window_s, unit_cols=["file_name"], order_cols=FILE_ORDER, position="line_no")
     return live.withColumn("batch_id", F.col("unit_ord")).withColumn("report_seq", F.col("line_no"))
 

@@ -17,26 +17,41 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneflow.operators.joins import join_small
+from laneflow.session import new_run_dir
 
 LINE_COLUMNS = ["file_name", "file_mtime", "line_no", "line"]
 
 
 def relative_name(path: Column, root: str) -> Column:
-    """``path`` (a file URI) relative to the folder ``root``."""
+    """``path`` (a file URI) relative to ``root``, a folder or a path pattern.
+
+    A pattern's files are named from the last folder before its first wildcard.
+    """
     bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/"))
-    return F.regexp_extract(path, re.escape(bare) + r"/(.*)$", 1)
+    fixed = re.split(r"[*?\[{]", bare, maxsplit=1)
+    folder = bare if len(fixed) == 1 else fixed[0].rpartition("/")[0]
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(decoded, re.escape(folder) + r"/(.*)$", 1)
+    return F.when(name == "", decoded).otherwise(name)
 
 
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """(file_name, file_mtime, line_no, line) for every file below ``root``."""
+    """(file_name, file_mtime, line_no, line) for every file below ``root``.
+
+    The text is read once and stored with its row ids below the shared
+    checkpoint folder: where Spark cuts files depends on the cores it has at
+    the time, so two reads may number lines differently.
+    """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
-    rows = raw.select(
+    stored = new_run_dir(spark, "landed_lines")
+    raw.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("file_mtime"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
-    )
+    ).write.parquet(stored)
+    rows = spark.read.parquet(stored)
     splits = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(

@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame
 def write_csv(df: DataFrame, path: str, single_file: bool = False, sort_by=None) -> None:
     """Write CSV lines without header, refusing to overwrite ``path``.
 
-    ``single_file`` gives one data file.  With ``sort_by`` the rows are sorted
-    by a distributed range sort first, and the sorted partitions are then
-    concatenated in order by a single writer task; upstream stages keep their
-    parallelism (unlike ``coalesce(1)`` on an unsorted aggregate, which would
-    pull the aggregation itself into one task).
+    ``single_file`` gives one data file.  ``sort_by`` orders the rows: over all
+    files, or within the single one, whose task does nothing but sort and write.
     """
-    out = df
-    if sort_by is not None:
-        out = out.orderBy(*([sort_by] if isinstance(sort_by, str) else sort_by))
-    if single_file:
-        out = out.coalesce(1) if sort_by is not None else out.repartition(1)
+    keys = [] if sort_by is None else [sort_by] if isinstance(sort_by, str) else list(sort_by)
+    out = df.repartition(1) if single_file else df
+    if keys:
+        out = out.sortWithinPartitions(*keys) if single_file else out.orderBy(*keys)
     out.write.mode("errorifexists").option("header", "false").option("quote", "\u0000").csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Write a new Parquet table at ``path`` (refuses to overwrite)."""
+    """Write a new Parquet table at ``path`` (refuses to overwrite).
+
+    Rows of a partition are brought together first, so that it gets few files.
+    """
+    keys = [] if partition_by is None else [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    if keys:
+        df = df.hint("rebalance", *keys)
     writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(path)
+    (writer.partitionBy(*keys) if keys else writer).parquet(path)

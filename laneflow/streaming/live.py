@@ -24,20 +24,24 @@ from laneflow.functions.formatting import format_id_list
 def exit_lane_counts_live(reports: DataFrame, lane: int = 4, window_s: int = 3600,
                           delay: str = "0 seconds") -> DataFrame:
     """Streaming (first_time, xway, lane, n_reports) per closed hour."""
-    kept = reports.where(F.col("lane") == lane).select(
-        "report_seq", "batch_id", "time", "xway", F.timestamp_seconds("time").alias("event_time")
-    )
-    deduped = kept.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["report_seq"])
-    counts = deduped.groupBy(F.window("event_time", f"{window_s} seconds"), "xway").agg(
+    def keep(df):
+        return df.where(F.col("lane") == lane).select("report_seq", "batch_id", "time", "xway")
+
+    counts = _live_reports(reports, keep, window_s, delay).groupBy("window", "xway").agg(
         F.min_by("time", arrival_key("batch_id", "report_seq")).alias("first_time"),
         F.count(F.lit(1)).alias("n_reports"),
     )
     return counts.select("first_time", "xway", F.lit(lane).cast("bigint").alias("lane"), "n_reports")
 
 
-def _live_reports(reports: DataFrame, keep, delay: str) -> DataFrame:
-    kept = keep(reports).withColumn("event_time", F.timestamp_seconds("time"))
-    return kept.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["report_seq"])
+def _live_reports(reports: DataFrame, keep, window_s: int, delay: str) -> DataFrame:
+    """Kept reports with their ``window``, each once.
+
+    Copies are dropped per window, so that a report counts as long as its
+    window is open, however far the watermark has moved within it.
+    """
+    kept = keep(reports).withColumn("event_time", F.timestamp_seconds("time")).withWatermark("event_time", delay)
+    return kept.withColumn("window", F.window("event_time", f"{window_s} seconds")).dropDuplicates(["report_seq", "window"])
 
 
 def speeding_report_live(reports: DataFrame, start_segment: int = 51, end_segment: int = 53,
@@ -52,9 +56,7 @@ def speeding_report_live(reports: DataFrame, start_segment: int = 51, end_segmen
         )
 
     arrival = arrival_key("batch_id", "report_seq")
-    per_vehicle = _live_reports(reports, keep, delay).groupBy(
-        F.window("event_time", f"{window_s} seconds"), "vid"
-    ).agg(
+    per_vehicle = _live_reports(reports, keep, window_s, delay).groupBy("window", "vid").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.sum("spd").alias("spd_sum"),
         F.min(arrival).alias("first_arrival"),
@@ -82,7 +84,7 @@ def _segment_hourly_live(reports: DataFrame, segment: int, window_s: int, delay:
         )
 
     arrival = arrival_key("batch_id", "report_seq")
-    hourly = _live_reports(reports, keep, delay).groupBy(F.window("event_time", f"{window_s} seconds"), "vid").agg(
+    hourly = _live_reports(reports, keep, window_s, delay).groupBy("window", "vid").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.sum("spd").alias("spd_sum"),
         F.min(arrival).alias("first_arrival"),

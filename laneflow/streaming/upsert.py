@@ -14,7 +14,8 @@ count table:
 
 A run that is already committed is skipped, so rerunning the same batches
 after a failure changes nothing; an attempt that failed before its commit is
-never read.  Readers take, per hour, the version of the latest committed run.
+never read.  Readers take, per hour, the version that was committed last, in
+whatever order the ranges came.
 After the last batch the table equals the whole-history recount.
 """
 
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 
 from laneflow.functions.arrival import window_index
 from laneflow.operators.dedup import distinct_reports
-from laneflow.sources.tables import read_position_reports
 from laneflow.streaming.commits import CommitLog
 
 COUNT_COLUMNS = ["hour_start", "xway", "first_time", "lane", "n_reports"]
@@ -44,11 +44,11 @@ class ExitLaneCountTable:
     }
 
     def _versions(self, kind: str) -> DataFrame | None:
-        """Rows of every committed run's ``kind`` version, with the run id.
+        """Rows of every committed run's ``kind`` version, with its ``attempt``.
 
         One scan over all committed version folders (a fixed schema, so a run
-        that wrote no rows is simply empty); the run id is the ``version``
-        partition value without its attempt suffix.
+        that wrote no rows is simply empty).  Attempts sort in the order of
+        their commits.
         """
         runs = self.log.committed()
         if not runs:
@@ -59,7 +59,7 @@ class ExitLaneCountTable:
             .option("basePath", f"{self.log.job_dir}/{kind}")
             .parquet(*folders)
         )
-        return rows.withColumn("run", F.regexp_extract("version", r"^(.+)-[0-9a-f]{12}$", 1)).drop("version")
+        return rows.withColumn("attempt", F.regexp_extract("version", r"-([0-9a-f]+)$", 1)).drop("version")
 
     def current(self) -> DataFrame:
         """The count table: per hour, the latest committed version."""
@@ -68,14 +68,14 @@ class ExitLaneCountTable:
             return self.spark.createDataFrame(
                 [], "hour_start long, xway long, first_time long, lane long, n_reports long"
             )
-        latest = versions.withColumn("_latest", F.max("run").over(Window.partitionBy("hour_start")))
-        return latest.where(F.col("run") == F.col("_latest")).select(*COUNT_COLUMNS)
+        latest = versions.withColumn("_latest", F.max("attempt").over(Window.partitionBy("hour_start")))
+        return latest.where(F.col("attempt") == F.col("_latest")).select(*COUNT_COLUMNS)
 
     def merge_run(self, run_id: str, reports: DataFrame) -> bool:
         """Merge one run's reports; returns False when the run was already committed."""
         if self.log.attempt_of(run_id) is not None:
             return False
-        attempt = self.log.new_attempt()
+        attempt = f"{len(self.log.epochs()):08x}{self.log.new_attempt()}"
         kept = distinct_reports(
             reports.where(F.col("lane") == self.lane).select("report_seq", "time", "xway")
         ).withColumn("hour_start", window_index("time", self.window_s) * self.window_s).persist()
@@ -97,8 +97,8 @@ class ExitLaneCountTable:
             ).agg(F.sum("n_reports").alias("n_reports"), F.min("first_time").alias("first_time"))
             merged.select(
                 "hour_start", "xway", "first_time", F.lit(self.lane).cast("bigint").alias("lane"), "n_reports"
-            ).write.partitionBy("hour_start").parquet(self.log.version_folder("counts", run_id, attempt))
-            fresh.select("hour_start", "report_seq").write.partitionBy("hour_start").parquet(
+            ).hint("rebalance", "hour_start").write.partitionBy("hour_start").parquet(self.log.version_folder("counts", run_id, attempt))
+            fresh.select("hour_start", "report_seq").hint("rebalance", "hour_start").write.partitionBy("hour_start").parquet(
                 self.log.version_folder("seen", run_id, attempt)
             )
             fresh.unpersist()
@@ -127,10 +127,3 @@ def exit_lane_counts_upsert(spark: SparkSession, reports: DataFrame, table_dir:
     for lo, hi in run_ranges(reports, n_runs):
         table.merge_run(f"{lo:020d}-{hi:020d}", reports.where(F.col("batch_id").between(lo, hi)))
     return table.current()
-
-
-def exit_lane_counts_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from laneflow.session import new_run_dir
-
-    reports = read_position_reports(spark, tables_dir)
-    return exit_lane_counts_upsert(spark, reports, new_run_dir(spark, "exit_lane_counts_upsert"))

@@ -1,25 +1,25 @@
 """Batch-ordered window aggregation as a restartable streaming job.
 
-The stream reads landed reports (Parquet files of whole arrival batches).
+The stream reads landed reports in the order of their arrival batches.
 Each micro-batch is handled by ``foreachBatch`` with the same partial
 aggregates the batch queries use:
 
-1. keep the reports the query reads and drop redeliveries (a batch lands
-   whole in one micro-batch, so its copies are together);
+1. keep the reports the query reads and drop redeliveries, those of the last
+   batch's reports in earlier micro-batches included;
 2. per arrival batch, the watermark is the greatest kept time of all earlier
    batches -- earlier micro-batches (carried state) and earlier batches of
    this micro-batch (a prefix maximum over a per-batch table);
 3. drop late reports, aggregate the rest into per-window partials and merge
    them with the open windows carried in state;
-4. emit the windows the new watermark has closed, keep the others open.
+4. emit the windows that batches before the last one have closed, and keep the
+   others open: more of the last batch may still come.
 
-State -- the open windows' partials (a small table per micro-batch) and the
-watermark (kept in the micro-batch's commit marker) -- lives on shared
-storage, so a restart resumes exactly where the last committed micro-batch
+State -- the open windows' partials, the last batch's report ids, and (in the
+micro-batch's commit marker) the watermark with the last batch's number and
+greatest time -- lives on shared storage, so a restart resumes exactly where the last committed micro-batch
 left off.  ``flush`` emits the windows still open at the end of a finite
-input.  Batches must arrive in ascending ``batch_id`` order and each batch
-whole within one micro-batch; then the result equals the batch query on the
-same reports however the batches are grouped into micro-batches.
+input.  Batches must arrive in ascending ``batch_id`` order; then the result
+equals the batch query on the same reports, wherever the micro-batches cut.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laneflow.functions.arrival import window_end
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators import joins
 from laneflow.operators.lateness import is_late
@@ -72,15 +71,14 @@ class BatchOrderedWindows:
     def _last_state(self):
         done = [e for e in self.log.epochs() if e != "final"]
         if not done:
-            return None, None, None
+            return (None, None, None), None, None, None
         epoch = done[-1]
         attempt = self.log.attempt_of(epoch)
         folder = self.log.folder("state", epoch, attempt)
-        note = self.log.note_of(epoch)
-        wm = int(note) if note not in (None, "") else None
+        marks = tuple(int(x) if x else None for x in self.log.note_of(epoch).split(","))
         open_windows = self.spark.read.parquet(f"{folder}/open")
         open_periods = self.spark.read.parquet(f"{folder}/periods") if self.spec.rollup else None
-        return wm, open_windows, open_periods
+        return marks, open_windows, open_periods, self.spark.read.parquet(f"{folder}/seen")
 
     def _write(self, df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer = df.write.mode("errorifexists")
@@ -96,35 +94,45 @@ class BatchOrderedWindows:
             return  # already applied before a restart
         attempt = self.log.new_attempt()
         spec = self.spec
-        prev_wm, open_windows, open_periods = self._last_state()
-
-        kept = distinct_reports(spec.keep(batch)).persist()
-        per_batch = kept.groupBy("batch_id").agg(F.max("time").alias("_bmax")).persist()
+        (passed, last, last_max), open_windows, open_periods, seen = self._last_state()
+
+        kept = distinct_reports(spec.keep(batch))
+        if seen is not None:
+            kept = kept.join(seen, "report_seq", "left_anti")
+        kept = kept.persist()
+        per_batch = kept.groupBy("batch_id").agg(F.max("time").alias("_bmax"))
+        if last is not None:
+            carried = self.spark.createDataFrame([(last, last_max)], "batch_id long, _bmax long")
+            per_batch = per_batch.unionByName(carried).groupBy("batch_id").agg(F.max("_bmax").alias("_bmax"))
+        per_batch = per_batch.persist()
         try:
-            n_batches, batch_max = per_batch.agg(F.count(F.lit(1)), F.max("_bmax")).collect()[0]
+            n_batches, newest = per_batch.agg(F.count(F.lit(1)), F.max(F.struct("batch_id", "_bmax"))).collect()[0]
             earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-            inner = F.max("_bmax").over(earlier)
-            carried = F.lit(prev_wm).cast("bigint")
-            marks = per_batch.select("batch_id", F.greatest(inner, carried).alias("watermark"))
-            if n_batches <= joins.MAX_BROADCAST_ROWS:
-                marks = F.broadcast(marks)
-            live = kept.join(marks, "batch_id").where(~is_late(spec.window_s))
+            before = F.greatest(F.max("_bmax").over(earlier), F.lit(passed).cast("bigint"))
+            marks = per_batch.select("batch_id", before.alias("watermark")).persist()
+            if newest is not None:
+                passed = marks.agg(F.max("watermark")).collect()[0][0]
+            side = F.broadcast(marks) if n_batches <= joins.MAX_BROADCAST_ROWS else marks
+            live = kept.join(side, "batch_id").where(~is_late(spec.window_s))
             partials = spec.partials(live)
-            merged = spec.merge(partials if open_windows is None else partials.unionByName(open_windows))
-            new_wm = max([x for x in (prev_wm, batch_max) if x is not None], default=None)
-
-            merged = merged.persist()
-            if new_wm is None:
+            merged = spec.merge(partials if open_windows is None else partials.unionByName(open_windows)).persist()
+            if passed is None:
                 closed, still_open = merged.limit(0), merged
             else:
-                end = window_end("w", spec.window_s)
-                closed, still_open = merged.where(end <= new_wm), merged.where(end > new_wm)
-            self._emit(closed, still_open, open_periods, new_wm, epoch, attempt)
+                first_open = passed // spec.window_s
+                closed, still_open = merged.where(F.col("w") < first_open), merged.where(F.col("w") >= first_open)
+            self._emit(closed, still_open, open_periods, passed, epoch, attempt)
+            ids = kept.where(F.col("batch_id") == F.lit(newest and newest["batch_id"])).select("report_seq")
+            if seen is not None and newest and newest["batch_id"] == last:
+                ids = ids.unionByName(seen)
+            self._write(ids, f"{self.log.folder('state', epoch, attempt)}/seen")
             merged.unpersist()
+            marks.unpersist()
         finally:
             per_batch.unpersist()
             kept.unpersist()
-        self.log.commit(epoch, attempt, "" if new_wm is None else str(new_wm))
+        note = (passed, *(newest or (None, None)))
+        self.log.commit(epoch, attempt, ",".join("" if x is None else str(x) for x in note))
 
     def _emit(self, closed, still_open, open_periods, wm, epoch, attempt, final=False):
         spec = self.spec
@@ -140,8 +148,8 @@ class BatchOrderedWindows:
             elif wm is None:
                 done, keep = periods.limit(0), periods
             else:
-                p_end = window_end("p", r.size_s)
-                done, keep = periods.where(p_end <= wm), periods.where(p_end > wm)
+                first_open = wm // r.size_s
+                done, keep = periods.where(F.col("p") < first_open), periods.where(F.col("p") >= first_open)
             self._write(r.finish(done), log.folder(r.output, epoch, attempt), "csv")
             if not final:
                 self._write(keep, f"{state}/periods")
@@ -155,9 +163,9 @@ class BatchOrderedWindows:
         if self.log.attempt_of("final") is not None:
             return
         attempt = self.log.new_attempt()
-        wm, open_windows, open_periods = self._last_state()
+        (passed, _, _), open_windows, open_periods, _ = self._last_state()
         if open_windows is not None:
-            self._emit(open_windows, None, open_periods, wm, "final", attempt, final=True)
+            self._emit(open_windows, None, open_periods, passed, "final", attempt, final=True)
         self.log.commit("final", attempt)
 
     def read_output(self, schema: str, kind: str | None = None) -> DataFrame:

@@ -132,13 +132,14 @@ def test_crash_before_commit_then_restart_gives_exact_result(spark, scratch):
 
 
 def test_any_split_into_micro_batches_gives_the_batch_result(spark, scratch):
+    """Cuts fall inside arrival batches too, and between a report and its copy."""
     import random
 
-    reports = spark.read.parquet(f"{data_dir('odd')}/position_reports.parquet").persist()
-    top = reports.agg({"batch_id": "max"}).collect()[0][0]
+    table = spark.read.parquet(f"{data_dir('odd')}/position_reports.parquet")
     rng = random.Random(3)
-    cuts = sorted(rng.sample(range(1, top), 4))
-    bounds = list(zip([0, *cuts], [*cuts, top + 1]))
+    rows = sorted(table.collect(), key=lambda r: (r.batch_id, rng.random()))
+    reports = spark.createDataFrame(rows, table.schema)
+    bounds = [0, *sorted(rng.sample(range(len(rows)), 5)), len(rows)]
     cases = [
         (streams.exit_lane_spec, streams.EXIT_LANE_SCHEMA, None, exit_lanes.exit_lane_counts),
         (streams.speeding_spec, streams.SPEEDING_SCHEMA, None, speeding.speeding_report),
@@ -146,11 +147,31 @@ def test_any_split_into_micro_batches_gives_the_batch_result(spark, scratch):
     ]
     for k, (spec, schema, kind, batch_query) in enumerate(cases):
         handler = BatchOrderedWindows(spark, f"{scratch}/job{k}", spec())
-        for epoch, (lo, hi) in enumerate(bounds):
-            handler(reports.where((reports.batch_id >= lo) & (reports.batch_id < hi)), epoch)
+        for epoch, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+            handler(spark.createDataFrame(rows[lo:hi], table.schema), epoch)
         handler.flush()
         assert _rows(handler.read_output(schema, kind)) == _rows(batch_query(reports))
-    reports.unpersist()
+
+
+def test_one_batch_over_two_micro_batches(spark, scratch):
+    """A batch's own reports never close its windows, and copies count once."""
+    closer, timely = (1, 5, 3700, 1, 50, 0, 4, 0, 52, None), (2, 5, 10, 1, 50, 0, 4, 0, 52, None)
+    handler = BatchOrderedWindows(spark, f"{scratch}/job", streams.exit_lane_spec())
+    handler(spark.createDataFrame([closer], COLS), 0)
+    handler(spark.createDataFrame([timely, closer], COLS), 1)
+    handler.flush()
+    assert _rows(handler.read_output(streams.EXIT_LANE_SCHEMA)) == [(10, 0, 4, 1), (3700, 0, 4, 1)]
+
+
+def test_live_counts_keep_reports_whose_hour_is_open(spark, scratch):
+    from laneflow.streaming.live import exit_lane_counts_live, start_csv
+
+    times = [1000, 3000, 2000, 500, 7300]  # out of order within the hour; the last one closes it
+    for i, t in enumerate(times):
+        _stage(spark, spark.createDataFrame([(i, i, t, 1, 50, 0, 4, 0, 52, None)], COLS), f"{scratch}/landed", 0, 99, i)
+        feed = streams.report_stream(spark, f"{scratch}/landed/*/*.parquet")
+        start_csv(exit_lane_counts_live(feed), f"{scratch}/out", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    assert _rows(spark.read.schema(streams.EXIT_LANE_SCHEMA).csv(f"{scratch}/out")) == [(1000, 0, 4, 4)]
 
 
 def test_live_counts_never_below_the_exact_rule(spark, scratch):
@@ -217,3 +238,13 @@ def test_upsert_run_without_exit_lane_reports(spark, scratch):
     assert table.merge_run("a", first) and table.merge_run("b", empty) and table.merge_run("c", late)
     assert not table.merge_run("c", late)
     assert [tuple(r) for r in table.current().collect()] == [(0, 0, 10, 4, 2)]
+
+
+def test_upsert_retries_an_earlier_range_after_a_later_one(spark, scratch):
+    from laneflow.streaming.upsert import ExitLaneCountTable
+
+    table = ExitLaneCountTable(spark, f"{scratch}/table")
+    earlier = spark.createDataFrame([(1, 0, 10, 1, 50, 0, 4, 0, 52, None)], COLS)
+    later = spark.createDataFrame([(2, 1, 20, 1, 50, 0, 4, 0, 52, None)], COLS)
+    assert table.merge_run("b", later) and table.merge_run("a", earlier)
+    assert [tuple(r) for r in table.current().collect()] == [(0, 0, 10, 4, 2)]
