@@ -98,7 +98,8 @@ def test_repeated_lines_match_brute_force(spark):
             for line in (text or "").split("\n"):
                 if len(line) < 8 or not any(abs(len(x) - len(line)) <= edits and _distance(x, line) <= edits for x in seen):
                     kept.append(line)
-                seen.append(line)
+                if len(line) >= 8:
+                    seen.append(line)
             wanted[i] = None if text is None else "\n".join(kept)
         found = line_dedup.drop_repeated_lines(table, edits, 8).collect()
         assert {r.doc.doc_id: r.text for r in found} == wanted
