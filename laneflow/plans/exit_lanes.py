@@ -5,10 +5,10 @@ reports in an hour adds each of them.  The row's time is that of the
 first-arriving report of the group (lowest ``(batch_id, report_seq)``), not the
 window start and not the least time.
 
-Plan shape: scan (lane pushed to Parquet) -> broadcast join with the per-batch
-watermarks -> late filter -> dedup shuffle on ``report_seq`` -> partial
-aggregate -> shuffle on ``(hour, xway)`` -> final aggregate.  The hot vehicle
-only adds rows to groups whose partial aggregates are combined map-side.
+Whether a report is late depends on its batch and hour alone.  So reports are
+counted per batch, hour and expressway first, and late groups are dropped from
+that small table.  One read of the reports serves both the counts and the table
+of closing batches, which has one row per hour.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laneflow.functions.arrival import with_arrival, window_index
+from laneflow.functions.arrival import window_index, windows_passed, with_arrival
 from laneflow.operators.dedup import distinct_reports
-from laneflow.operators.lateness import drop_late, is_late, with_watermark
+from laneflow.operators.lateness import is_late, with_watermark
 from laneflow.sources.sinks import write_table
 from laneflow.sources.tables import read_position_reports
 
@@ -62,9 +62,29 @@ def finish_window_counts(counts: DataFrame, lane: int = EXIT_LANE) -> DataFrame:
 
 def exit_lane_counts(reports: DataFrame, lane: int = EXIT_LANE, window_s: int = HOUR_S) -> DataFrame:
     """(first_time, xway, lane, n_reports) per (hour, xway); late reports dropped."""
-    kept = exit_lane_reports(reports, lane)
-    live = distinct_reports(drop_late(kept, window_s))
-    return finish_window_counts(window_counts(live, window_s), lane)
+    kept = distinct_reports(exit_lane_reports(reports, lane).drop("vid"))
+    groups = kept.groupBy("batch_id", "xway", window_index("time", window_s).alias("w")).agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.min_by("time", "report_seq").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
+    live = groups.join(closing_batches(groups, window_s), "w").where("closed_by is null or closed_by >= batch_id")
+    counts = live.groupBy("w", "xway").agg(
+        F.sum("n_reports").alias("n_reports"), F.min_by("first_time", "batch_id").alias("first_time")
+    )
+    return finish_window_counts(counts, lane)
+
+
+def closing_batches(groups: DataFrame, window_s: int) -> DataFrame:
+    """For every window ``w`` the first batch with a time at or past its end (``closed_by``).
+
+    Reports of later batches are late.  Null while no batch has closed it.
+    """
+    reached = F.struct(windows_passed("last_time", window_s).alias("w"), F.col("batch_id"))
+    wanted = F.struct("w", F.lit(None).cast("long").alias("batch_id"))
+    first = groups.select(F.inline(F.array(reached, wanted))).groupBy("w").agg(F.min("batch_id").alias("batch_id"))
+    later = Window.orderBy("w").rangeBetween(1, Window.unboundedFollowing)
+    return first.select("w", F.min("batch_id").over(later).alias("closed_by"))
 
 
 def exit_lane_counts_backfill(reports: DataFrame, lane: int = EXIT_LANE, window_s: int = HOUR_S) -> DataFrame:

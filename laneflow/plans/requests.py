@@ -115,15 +115,16 @@ def _per_request(reports: DataFrame, params: DataFrame, covers, window_s) -> Dat
     """Reports of every request whose parameters select them, late ones dropped.
 
     ``params`` has one row per valid request; ``covers(seg_col)`` says
-    whether a request's segment choice includes a segment.  Redeliveries are
-    removed *before* reports are paired with requests, and the per-request
+    whether a request's segment choice includes a segment.  Segments that no
+    request covers are dropped first.  Redeliveries are removed *before* reports are paired with requests, and the per-request
     watermarks are derived from a per-(segment, batch) summary of the
     unpaired reports, so only the final pairing multiplies rows by requests.
     """
     kept = reports.select("report_seq", "batch_id", "time", "vid", "spd", "xway", "seg")
     per_seg, _ = bounded_side(unit_summary(kept, ["batch_id"], ["batch_id"], ["seg"], position="report_seq"))
     segs = per_seg.select("seg").distinct()
-    pairs = segs.join(F.broadcast(params), covers(F.col("seg"))).drop(
+    params, _ = bounded_side(params)
+    pairs = segs.join(params, covers(F.col("seg"))).drop(
         *[c for c in params.columns if c not in ("request_id", "window_s", "speed_limit")]
     )
     pairs, _ = bounded_side(pairs)
@@ -131,7 +132,8 @@ def _per_request(reports: DataFrame, params: DataFrame, covers, window_s) -> Dat
         F.max("_unit_max").alias("_unit_max"), F.min("_pmin").alias("_pmin"), F.max("_pmax").alias("_pmax")
     )
     marks = summary_watermarks(per_request, ["batch_id"], ["batch_id"], ["request_id"])
-    paired = distinct_reports(kept).join(pairs, "seg")
+    requested, _ = bounded_side(pairs.select("seg").distinct())
+    paired = distinct_reports(kept.join(requested, "seg", "left_semi")).join(pairs, "seg")
     live = attach_watermarks(paired, marks, ["batch_id"], ["request_id"], position="report_seq")
     return live.where(~is_late(window_s))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from laneflow.functions.arrival import window_index
 from laneflow.operators.dedup import distinct_reports
-from laneflow.operators.lateness import with_watermark
+from laneflow.operators.lateness import attach_watermarks, unit_watermarks
 from laneflow.sources.sinks import write_table
 from laneflow.sources.tables import read_position_reports
 
@@ -83,18 +83,15 @@ def impossible_report_rates(reports: DataFrame, max_per_hour: int = MAX_REPORTS_
     counts reports that share their second with another report of the vehicle.
     """
     kept = distinct_reports(reports.select("report_seq", "time", "vid", "xway"))
-    per_second = kept.groupBy(_hour_start(), "vid", "time").agg(F.count(F.lit(1)).alias("c"))
-    counts = per_second.groupBy("hour_start", "vid").agg(
+    # Sets of expressways are short, and an hour has 3600 seconds at most.
+    per_second = kept.groupBy(_hour_start(), "vid", "time").agg(
+        F.count(F.lit(1)).alias("c"), F.array_sort(F.collect_set("xway")).alias("xways")
+    )
+    return per_second.groupBy("hour_start", "vid").agg(
         F.sum("c").alias("n_reports"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("xways")))).cast("bigint").alias("n_xways"),
         F.sum(F.when(F.col("c") > 1, F.col("c")).otherwise(F.lit(0))).alias("n_same_second"),
     ).where(F.col("n_reports") > max_per_hour)
-    xways = (
-        kept.select(_hour_start(), "vid", "xway").distinct()
-        .groupBy("hour_start", "vid").agg(F.count(F.lit(1)).alias("n_xways"))
-    )
-    return counts.join(xways, ["hour_start", "vid"]).select(
-        "hour_start", "vid", "n_reports", "n_xways", "n_same_second"
-    )
 
 
 def top_reporting_vehicles(reports: DataFrame, k: int = 10) -> DataFrame:
@@ -124,18 +121,16 @@ def top_reporting_vehicles_approx(reports: DataFrame, min_share: float = 0.01,
     Candidates come from Spark's frequent-items sketch (bounded counters per
     partition, merged; every id above ``support`` is kept, false positives
     possible).  The candidate set has at most ``1 / support`` ids, so it is
-    broadcast safely; each candidate's reports are then counted exactly and
-    ids below ``min_share`` dropped.  (vid, n_reports_est).
+    broadcast safely; only the candidates' reports are deduplicated and counted.
+    The number of all reports is an estimate, so ids a little below ``min_share``
+    may stay.  (vid, n_reports_est).
     """
     ids = reports.select("report_seq", "vid")
     candidates = ids.freqItems(["vid"], support).select(F.explode("vid_freqItems").alias("vid"))
-    kept = distinct_reports(ids)
-    total = kept.select(F.count(F.lit(1))).scalar()
-    counted = (
-        kept.join(F.broadcast(candidates), "vid", "left_semi")
-        .groupBy("vid").agg(F.count(F.lit(1)).alias("n"))
-    )
-    return counted.where(F.col("n") >= F.lit(min_share) * total).select(
+    total = ids.select(F.approx_count_distinct("report_seq", 0.02)).scalar()
+    kept = distinct_reports(ids.join(F.broadcast(candidates), "vid", "left_semi"))
+    counted = kept.groupBy("vid").agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(F.col("n") >= F.lit(0.9 * min_share) * total).select(
         "vid", F.col("n").cast("double").alias("n_reports_est")
     )
 
@@ -160,8 +155,9 @@ def arrival_lag_by_batch(reports: DataFrame, window_s: int = HOUR_S) -> DataFram
     when its hour had closed (``window end <= watermark``) and out of order
     when its time is below the watermark.
     """
-    kept = distinct_reports(reports.select("report_seq", "batch_id", "time"))
-    marked = with_watermark(kept, ["batch_id"], ["batch_id"])
+    landed = reports.select("report_seq", "batch_id", "time")
+    marks = unit_watermarks(landed, ["batch_id"], ["batch_id"])  # copies don't change a maximum
+    marked = attach_watermarks(distinct_reports(landed), marks, ["batch_id"])
     end = (window_index("time", window_s) + 1) * window_s
     wm = F.col("watermark")
     return marked.groupBy("batch_id").agg(
