@@ -15,6 +15,7 @@ the number of copies of a text does not matter.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,25 +30,43 @@ from laneflow.llm.tables import read_table
 from laneflow.operators.joins import bounded_side, join_small
 
 BITS = 64
-HASHES_AT_ONCE = 1 << 16
+PIECE = 1 << 18
+BREAK = re.compile(rb"[ \t-\r]")
 CODES_AT_ONCE = 1 << 17
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
-    """The SimHash of a text; 0 where it has no words."""
-    words = (text or "").encode().lower().split()  # on bytes, both know ASCII only
-    if not words:
-        return 0
+    """The SimHash of a text; 0 where it has no words.
+
+    Long texts are read in pieces, which share the words of a broken shingle.
+    """
+    raw = (text or "").encode().lower()  # on bytes, this and split() know ASCII only
+    set_bits, n_shingles, start, words = np.zeros(BITS, np.int64), 0, 0, []
+    while start < len(raw):
+        end = BREAK.search(raw, start + PIECE)
+        end = end.start() if end else len(raw)
+        words += raw[start:end].split()
+        start = end
+        if len(words) >= shingle_words:
+            hashes = _shingle_hashes(words, shingle_words)
+            set_bits += _count_bits(hashes)
+            n_shingles += len(hashes)
+            words = words[len(words) - shingle_words + 1 :]
+    if words and not n_shingles:
+        set_bits, n_shingles = _count_bits(_shingle_hashes(words, len(words))), 1
+    return int.from_bytes(np.packbits(2 * set_bits > n_shingles).tobytes(), "big")
+
+
+def _shingle_hashes(words: list[bytes], n: int) -> np.ndarray:
     joined = b" ".join(words)
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    n = min(shingle_words, len(words))
     firsts, lasts = [0, *(ends[: len(words) - n] + 1).tolist()], ends[n - 1 :].tolist()
-    set_bits = np.zeros(BITS, np.int64)
-    for i in range(0, len(lasts), HASHES_AT_ONCE):
-        spans = zip(firsts[i : i + HASHES_AT_ONCE], lasts[i : i + HASHES_AT_ONCE], strict=True)
-        hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in spans], ">u8")
-        set_bits += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(2 * set_bits > len(lasts)).tobytes(), "big")
+    return np.array([xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in zip(firsts, lasts, strict=True)], ">u8")
+
+
+def _count_bits(hashes: np.ndarray) -> np.ndarray:
+    """In how many hashes each bit is set."""
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int64)
 
 
 def fingerprint_column(text: Column, shingle_words: int) -> Column:
