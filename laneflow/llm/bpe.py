@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneflow.llm.chunks import TextEncoder
-from laneflow.llm.tables import read_table, tokenizer_file
+from laneflow.llm.tables import bound_text_batches, read_table, tokenizer_file
 
 WORD_END = " "  # stands for the end-of-word suffix; never part of a word
 IDS_AT_ONCE = 1 << 18
@@ -196,6 +196,7 @@ def decoder(path: str) -> BpeDecoder:
 
 def encode_column(text: Column, path: str) -> Column:
     """Token ids (array<int>) of a text column; a null text gives no ids."""
+    bound_text_batches()
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -224,6 +225,7 @@ def bpe_round_trip(docs: DataFrame, path: str) -> DataFrame:
     texts have no tokens and decode to the empty text.  Repeated rows and null
     ids keep their own rows; other columns are ignored.
     """
+    bound_text_batches()
 
     @F.arrow_udf("ids array<int>, text string")
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneflow.llm.sampling import hash_sample
-from laneflow.llm.tables import read_table
+from laneflow.llm.tables import bound_text_batches, read_table
 
 # Most rows of either kind that the classifier is fitted on.
 MAX_TRAINING_ROWS = 15_000
@@ -122,6 +122,7 @@ def held_out(doc_id: Column) -> Column:
 
 def _feature_rows(docs: DataFrame) -> np.ndarray:
     """Features of a bounded sample, as an array on the driver."""
+    bound_text_batches()
 
     @F.pandas_udf("array<float>")
     def describe(texts: pd.Series) -> pd.Series:
@@ -154,6 +155,7 @@ def quality_column(text: Column, model: QualityModel | None) -> Column:
     """Score from 0 to 1; without a model every text scores 1."""
     if model is None:
         return F.lit(1.0)
+    bound_text_batches()
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

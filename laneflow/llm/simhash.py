@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from laneflow.llm.components import connected_components
 from laneflow.llm.storage import checkpointed
-from laneflow.llm.tables import read_table
+from laneflow.llm.tables import bound_text_batches, read_table
 from laneflow.operators.joins import bounded_side, join_small
 
 BITS = 64
@@ -71,6 +71,7 @@ def _count_bits(hashes: np.ndarray) -> np.ndarray:
 
 def fingerprint_column(text: Column, shingle_words: int) -> Column:
     """Fingerprints as signed 64-bit integers."""
+    bound_text_batches()
 
     @F.pandas_udf("long")
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
