@@ -1,4 +1,8 @@
-"""Banded bit-parallel edit distance for many pairs of texts at once."""
+"""Whether texts are a few edits apart.
+
+Many pairs are compared at once by banded bit-parallel edit distance, character
+by character.  For a few long pairs it is quicker to jump along equal stretches.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 
 CELLS_AT_ONCE = 1 << 22
+STEPS_PER_PAIR = 12  # character steps of the banded search that take as long as one pair by jumps
 
 
 def _codes(texts: Sequence[str], width: int, filler: int) -> np.ndarray:
@@ -46,6 +51,34 @@ def _within(left: Sequence[str], right: Sequence[str], limit: int) -> np.ndarray
     return inside & ((reached[limit] >> np.clip(ends, 0, 2 * limit).astype(np.uint16)) & 1).astype(bool)
 
 
+def _equal_until(a: str, i: int, b: str, j: int) -> int:
+    """The place in ``a`` up to which it equals ``b``, read from ``i`` and ``j``."""
+    start, step, most = i, 16, min(len(a) - i, len(b) - j)
+    while i - start < most and a[i : i + step] == b[j : j + step]:
+        i, j, step = i + step, j + step, 2 * step
+    while step and i - start < most:
+        if i - start + step <= most and a[i : i + step] == b[j : j + step]:
+            i, j = i + step, j + step
+        step //= 2
+    return min(i, start + most)
+
+
+def _within_by_jumps(a: str, b: str, limit: int) -> bool:
+    """Furthest places in ``a`` on each diagonal, for one more edit at a time."""
+    reached = {0: _equal_until(a, 0, b, 0)}
+    for _ in range(limit):
+        if reached.get(len(b) - len(a)) == len(a):
+            return True
+        following = {}
+        for d in range(min(reached) - 1, max(reached) + 2):
+            i = max(reached.get(d, -2) + 1, reached.get(d - 1, -2), reached.get(d + 1, -2) + 1)
+            i = min(i, len(a), len(b) - d)
+            if i >= 0 and i + d >= 0:
+                following[d] = _equal_until(a, i, b, i + d)
+        reached = following
+    return reached.get(len(b) - len(a)) == len(a)
+
+
 def within_edits(left: Sequence[str], right: Sequence[str], limit: int) -> np.ndarray:
     """Whether each pair of texts is at most ``limit`` (up to 7) edits apart."""
     result = np.zeros(len(left), bool)
@@ -53,6 +86,9 @@ def within_edits(left: Sequence[str], right: Sequence[str], limit: int) -> np.nd
     first = 0
     while first < len(order):
         some = order[first : first + max(1, CELLS_AT_ONCE // (len(left[order[first]]) + 1))]
-        result[some] = _within([left[i] for i in some], [right[i] for i in some], limit)
+        if len(some) * STEPS_PER_PAIR < len(left[some[0]]) * (limit + 1):
+            result[some] = [_within_by_jumps(left[i], right[i], limit) for i in some]
+        else:
+            result[some] = _within([left[i] for i in some], [right[i] for i in some], limit)
         first += len(some)
     return result

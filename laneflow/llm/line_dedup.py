@@ -1,25 +1,26 @@
 """Repeated lines across documents, exact or a few edits apart.
 
 Of equal lines the first stays: the one with the smallest document id, then the
-smallest line number.  A line that differs from an earlier one by at most
-``max_edits`` edits goes as well, wherever it stands.
-
-Near copies come from a segment-partition join.  Cut into ``max_edits + 1``
-segments, a line must leave one of them untouched by the edits, so a similar
-line holds that segment at nearly the same place.  An index has the segments of
-every line by line length; lines of the same length or slightly longer probe it
-with the substrings that can match.  Only hashes are shuffled for that.  Lines
-that share one then meet, in blocks, and are verified by banded bit-parallel
-edit distance.
+smallest line number.  A line that is near an earlier one goes as well, wherever
+it stands.  The longer the shorter line of a pair, the more edits may lie
+between them: one for every ``CHARS_PER_EDIT`` characters, up to ``MOST_EDITS``.
+
+Near copies come from a segment-partition join.  Of ``edits + 1`` segments of a
+line the edits must leave one untouched, so a similar line holds that segment at
+nearly the same place.  An index has the segments of every line; lines of the
+same length or slightly longer probe it with the substrings that can match.
+Only hashes are shuffled for that, packed into blocks.  Lines that share one
+then meet and are verified by banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import islice
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,8 +31,17 @@ from laneflow.operators.joins import bounded_side, join_small
 from laneflow.session import new_run_dir
 
 MIN_CHARS = 30  # shorter lines, such as headings or closing words, may repeat
+CHARS_PER_EDIT = 30
+MOST_EDITS = 7
 BLOCK_ROWS = 512
 PAIRS_AT_ONCE = 1 << 16
+CHARS_AT_ONCE = 1 << 20
+LINES_PER_TASK = 50_000  # with up to 48 keys each
+FEW = 8
+
+ENTRY = np.dtype([("key", np.uint64), ("line_id", np.int64)])
+ODD = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0xD6E8FEB86659FD93
 
 
 def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -44,65 +54,182 @@ def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return lines.select(F.struct("doc_id", "doc_key", "line_no").alias("place"), F.xxhash64("line").alias("line_id"), "length", "line")
 
 
-def segment_keys(max_edits: int) -> Column:
-    """Hashes under which a line is indexed or probes the index.
+def length_classes(min_edits: int, min_chars: int) -> list[tuple[int, int, int]]:
+    """Least length, end and allowed edits of each class of lines that are cut alike."""
+    steps = [CHARS_PER_EDIT * k for k in range(1, MOST_EDITS)] + [CHARS_PER_EDIT * MOST_EDITS << k for k in range(24)]
+    starts = [min_chars] + [s for s in steps if s > min_chars]
+    return [(a, b, max(min_edits, min(MOST_EDITS, a // CHARS_PER_EDIT))) for a, b in zip(starts, [*starts[1:], 1 << 31])]
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * ODD
+    return (x ^ (x >> np.uint64(29))) * ODD
+
 
-    A line indexes its segments as they are.  It probes for lines of its own
-    length and up to ``max_edits`` shorter; a segment can have moved by no more
-    than the edits to its left, nor by more than those to its right allow.
+def segment_keys(lines: list[str], classes: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes under which lines are indexed (odd) or probe the index (even), and the number of each one's line.
+
+    A line probes for lines of its own length and up to the allowed edits
+    shorter.  With that many edits there is a segment ``i`` that has just ``i``
+    of them to its left; so far it can have moved to the right, and to the left
+    no further than the edits on its right make up for.
     """
-    keys, parts = [], max_edits + 1
-    for shorter in range(max_edits + 1):
-        length = F.col("length") - shorter
-        for i in range(parts):
-            start, end = F.floor(length * i / parts), F.floor(length * (i + 1) / parts)
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                segment = F.substring("line", (start + shift + 1).cast("int"), (end - start).cast("int"))
-                keys.append(F.struct(F.xxhash64(F.lit(i), length, segment).alias("key"),
-                                     F.lit(shorter == 0 and shift == 0).alias("indexed")))
-    return F.explode(F.array(*keys))
-
-
-def _later_copies(blocks: DataFrame, max_edits: int) -> DataFrame:
-    """``line_id`` and ``length`` of lines that are near an earlier line of their block."""
-
-    def check(pairs: list[tuple]) -> pd.DataFrame:
-        near = within_edits([a["line"] for a, _ in pairs], [b["line"] for _, b in pairs], max_edits)
-        later = [b for (_, b), found in zip(pairs, near, strict=True) if found]
-        return pd.DataFrame({"line_id": [b["line_id"] for b in later], "length": [b["length"] for b in later]})
+    sizes = np.array([len(line) for line in lines], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    # The hash of any substring is a difference of two sums, shifted to its start.
+    powers = np.full(len(codes) + 1, BASE, np.uint64)
+    powers[0] = 1
+    sums = np.append(np.uint64(0), np.cumsum(_mixed(codes + np.uint64(1)) * np.cumprod(powers)[:-1], dtype=np.uint64))
+    powers[1:] = pow(BASE, -1, 1 << 64)
+    back = np.cumprod(powers)
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for first, end, edits in classes:
+        chosen = np.flatnonzero((sizes >= first) & (sizes < end + edits))
+        if not len(chosen):
+            continue
+        width = first // (edits + 1)
+        i, shift = np.array([(i, s) for i in range(edits + 1) for s in range(-min(i, edits - i), i + 1)]).T
+        places = np.maximum(i * width + shift, 0)
+        line, probe = np.nonzero(places + width <= sizes[chosen][:, None])
+        line = chosen[line]
+        at = begins[line] + places[probe]
+        hashes = _mixed((sums[at + width] - sums[at]) * back[at] + (i[probe] + 8 * first).astype(np.uint64) * ODD)
+        indexed = (shift[probe] == 0) & (sizes[line] < end)
+        keys.append(hashes & ~np.uint64(1) | indexed.astype(np.uint64))
+        owners.append(line)
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _groups(entries: np.ndarray) -> pd.DataFrame:
+    """Lines that share a key which one of them is indexed under; equal groups get equal names."""
+    entries = entries[np.argsort(entries["key"])]
+    key = entries["key"] | np.uint64(1)
+    same = key[1:] == key[:-1]
+    entries = entries[np.append(same, False) | np.append(False, same)[: len(entries)]] if len(entries) > 1 else entries[:0]
+    key = entries["key"] | np.uint64(1)
+    # By key and line, indexed first, so that the first entry of each line tells.
+    entries = entries[np.lexsort((~entries["key"] & np.uint64(1), entries["line_id"], key))]
+    key = entries["key"] | np.uint64(1)
+    once = np.append(True, (key[1:] != key[:-1]) | (entries["line_id"][1:] != entries["line_id"][:-1]))[: len(entries)]
+    entries, key = entries[once], key[once]
+    if not len(entries):
+        return pd.DataFrame({"key": np.zeros(0, np.int64), "line_id": np.zeros(0, np.int64)})
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    counts = np.diff(np.append(starts, len(key)))
+    names = np.add.reduceat(_mixed(entries["line_id"].astype(np.uint64)), starts)
+    useful = (counts > 1) & (np.maximum.reduceat(entries["key"] & np.uint64(1), starts) > 0)
+    kept = np.repeat(useful, counts)
+    return pd.DataFrame({"key": np.repeat(names, counts)[kept].astype(np.int64), "line_id": entries["line_id"][kept]})
+
+
+def candidate_groups(lines: DataFrame, n_lines: int, classes: list[tuple[int, int, int]]) -> DataFrame:
+    """``key`` and ``line_id``: lines that may be near each other have a key in common."""
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_lines // LINES_PER_TASK))
+    buckets = 4 * tasks
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.drop_duplicates("line_id")
+            texts, ids = batch["line"].tolist(), batch["line_id"].to_numpy()
+            piece = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
+            bounds = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+            found = [np.zeros(0, ENTRY)]
+            for a, b in zip(bounds, bounds[1:]):
+                keys, owners = segment_keys(texts[a:b], classes)
+                found.append(np.empty(len(keys), ENTRY))
+                found[-1]["key"], found[-1]["line_id"] = keys, ids[a:b][owners]
+            entries = np.concatenate(found)
+            bucket = (entries["key"] >> np.uint64(24)) % np.uint64(buckets)
+            entries, sizes = entries[np.argsort(bucket, kind="stable")], np.bincount(bucket.astype(np.int64), minlength=buckets)
+            used, ends = np.flatnonzero(sizes), np.cumsum(sizes)
+            yield pd.DataFrame({"bucket": used, "entries": [entries[ends[k] - sizes[k] : ends[k]].tobytes() for k in used]})
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield _groups(np.frombuffer(b"".join([e for batch in batches for e in batch["entries"]]), ENTRY))
+
+    packed = lines.select("line_id", "line").mapInPandas(pack, "bucket long, entries binary")
+    return packed.repartition(tasks, "bucket").select("entries").mapInPandas(meet, "key long, line_id long").distinct()
+
+
+def _letter_counts(line: str) -> np.ndarray:
+    return np.bincount(np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32) & 63, minlength=64)
+
+
+def _earlier(members: list[dict]) -> Iterator[tuple[dict, list[dict]]]:
+    """Each open line of a sorted group with the earlier ones that may be near it."""
+    lengths = np.array([m["length"] for m in members])
+    counts = np.array([_letter_counts(m["line"]) for m in members], np.int32) if len(members) > FEW else None
+    for i, member in enumerate(members):
+        if member["open"] and i:
+            may = np.abs(lengths[:i] - lengths[i]) <= MOST_EDITS
+            if counts is not None:  # an edit changes the counts of two letters at most
+                may &= np.abs(counts[:i] - counts[i]).sum(axis=1) <= 2 * MOST_EDITS
+            earlier = [members[j] for j in np.flatnonzero(may) if members[j]["line_id"] != member["line_id"]]
+            if earlier:
+                yield member, earlier
+
+
+def _later_copies(blocks: DataFrame, classes: list[tuple[int, int, int]]) -> DataFrame:
+    """``line_id`` and ``length`` of open lines that are near an earlier line of their block."""
+    starts, allowed = np.array([c[0] for c in classes]), np.array([c[2] for c in classes])
+
+    def near(pairs: list[tuple[dict, dict]]) -> Iterator[dict]:
+        lengths = np.array([(a["length"], b["length"]) for a, b in pairs], np.int64).reshape(-1, 2)
+        limits = allowed[np.searchsorted(starts, lengths.min(axis=1), "right") - 1]
+        limits[np.abs(lengths[:, 0] - lengths[:, 1]) > limits] = -1
+        for limit in set(limits.tolist()) - {-1}:
+            some = [pairs[i] for i in np.flatnonzero(limits == limit)]
+            found = within_edits([a["line"] for a, _ in some], [b["line"] for _, b in some], limit)
+            yield from (b for (_, b), is_near in zip(some, found, strict=True) if is_near)
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = []
+        done: set[int] = set()
         for batch in batches:
-            for members in batch["members"]:  # sorted by place
-                pairs += [(a, b) for a, b in combinations(members, 2)
-                          if a["line_id"] != b["line_id"] and abs(a["length"] - b["length"]) <= max_edits]
-                if len(pairs) >= PAIRS_AT_ONCE:
-                    yield check(pairs)
-                    pairs = []
-        yield check(pairs)
+            later: dict[int, int] = {}
+            waiting = [x for members in batch["members"] for x in _earlier(members)]
+            first, size = 0, 1
+            while waiting:  # one near line is enough, so most need few comparisons
+                waiting = [(b, earlier) for b, earlier in waiting if b["line_id"] not in done and len(earlier) > first]
+                pairs = ((a, b) for b, earlier in waiting for a in earlier[first : first + size])
+                while some := list(islice(pairs, PAIRS_AT_ONCE)):
+                    later |= {b["line_id"]: b["length"] for b in near(some)}
+                done |= later.keys()
+                first, size = first + size, 4 * size
+            yield pd.DataFrame({"line_id": list(later.keys()), "length": list(later.values())}, dtype=np.int64)
 
     return blocks.select("members").mapInPandas(verify, "line_id long, length int").distinct()
 
 
-def near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``line_id`` and ``length`` of lines within ``max_edits`` edits of an earlier one."""
-    keyed = lines.select("*", segment_keys(max_edits).alias("k")).select("place", "line_id", "length", "line", "k.key", "k.indexed")
-    shared = keyed.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.max("indexed").alias("indexed"))
-    members = join_small(keyed, shared.where("a <> b and indexed").select("key"), "key")
-    members = members.groupBy("key", "line_id", "length").agg(F.min("place").alias("place"), F.first("line").alias("line"))
-    members = checkpointed(members)
-    # Each line of a large group goes to every pair of blocks that has its own.
-    sizes = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("n"))
-    own = members.join(sizes, "key").withColumn("own", F.expr("int(pmod(line_id, n))"))
-    pairs = own.withColumn("other", F.explode(F.expr("sequence(0, n - 1)")))
-    member = F.struct("place", "line_id", "length", "line")
-    blocks = pairs.groupBy("key", F.least("own", "other"), F.greatest("own", "other")).agg(
-        F.sort_array(F.collect_list(member)).alias("members"))
-    return _later_copies(blocks, max_edits)
-
-
-def repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def near_copies(lines: DataFrame, n_lines: int, min_edits: int, min_chars: int) -> DataFrame:
+    """``line_id`` and ``length`` of lines that are near an earlier one.
+
+    Large groups are searched in blocks.  Lines that have a near one in their
+    own block are settled; only the others meet all blocks.
+    """
+    classes = length_classes(min_edits, min_chars)
+    groups = checkpointed(candidate_groups(lines, n_lines, classes))
+    texts = join_small(lines, groups.select("line_id").distinct(), "line_id")
+    texts = checkpointed(texts.groupBy("line_id", "length").agg(F.min("place").alias("place"), F.first("line").alias("line")))
+    sizes = groups.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("n"))
+    own = groups.join(sizes, "key").withColumn("own", F.expr("int(pmod(line_id, n))"))
+
+    def found(members: DataFrame, *block: str) -> DataFrame:
+        member = F.struct("place", "line_id", "length", "line", "open")
+        blocks = members.join(texts, "line_id").groupBy(*block).agg(F.sort_array(F.collect_list(member)).alias("members"))
+        return checkpointed(_later_copies(blocks, classes))
+
+    settled = found(own.withColumn("open", F.lit(True)), "key", "own")
+    large = own.where("n > 1")
+    unsettled = large.join(settled, "line_id", "left_anti")
+    rest = unsettled.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("n_open"))
+    asked = unsettled.join(rest, "key").select(
+        "key", "line_id", F.explode(F.expr("sequence(0, n - 1)")).alias("own"), F.expr("int(pmod(xxhash64(line_id), n_open))").alias("asking"), F.lit(True).alias("open"))
+    held = large.join(rest, "key").select("key", "line_id", "own", F.explode(F.expr("sequence(0, n_open - 1)")).alias("asking"), F.lit(False).alias("open"))
+    return settled.union(found(asked.union(held), "key", "own", "asking")).distinct()
+
+
+def repeated_lines(docs: DataFrame, min_edits: int, min_chars: int) -> DataFrame:
     """``doc_key`` and the numbers of the lines (``dropped``) that repeat earlier ones."""
     spark = docs.sparkSession
     lines = split_lines(docs, min_chars)
@@ -110,7 +237,7 @@ def repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame
     lines.drop("line").write.parquet(path)  # a tenth of the text, read twice
     places = spark.read.parquet(path)
     copies = places.groupBy("line_id", "length").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = near_copies(lines, max_edits).withColumn("near", F.lit(True))
+    near = near_copies(lines, places.count(), min_edits, min_chars).withColumn("near", F.lit(True))
     rules = copies.drop("n").join(near, ["line_id", "length"], "full")
     found = join_small(places, rules, ["line_id", "length"]).where("near or place <> kept")
     return found.groupBy("place.doc_key").agg(F.collect_set("place.line_no").alias("dropped"))
@@ -124,29 +251,29 @@ def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([None if d is None else kept(t.split("\n"), set(d)) for t, d in zip(text, dropped, strict=True)], dtype=object)
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_edits: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without lines that repeat an earlier line of any document.
 
     Returns columns ``doc`` (the input row), ``text`` (what is left of it) and
     ``n_dropped``.  Lines shorter than ``min_chars`` characters always stay, and
-    no line is compared with them.
+    no line is compared with them.  ``min_edits`` edits are allowed at any length.
     Null and empty texts stay as they are; null ids sort first.  Rows that are
     equal in ``doc_id`` and ``text`` count as one document and keep the same
     lines, but a line repeated inside a document stays only once.
     """
-    repeated, _ = bounded_side(repeated_lines(docs, max_edits, min_chars))
+    repeated, _ = bounded_side(repeated_lines(docs, min_edits, min_chars))
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key")).join(repeated, "doc_key", "left")
     changed = _without(F.when(F.col("dropped").isNotNull(), F.col("doc.text")), F.col("dropped"))
     return rows.select("doc", F.coalesce(changed, F.col("doc.text")).alias("text"),
                        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_edits: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with shortened texts; a document of which nothing new is left goes.
 
     ``n_chars``, where there is such a column, follows the text.
     """
-    cleaned = drop_repeated_lines(docs, max_edits, min_chars)
+    cleaned = drop_repeated_lines(docs, min_edits, min_chars)
     cleaned = cleaned.where((F.col("n_dropped") == 0) | (F.trim(F.translate("text", "\n", " ")) != ""))
     columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*[columns.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])

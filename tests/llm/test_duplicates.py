@@ -82,7 +82,10 @@ def test_banded_distance_matches_the_full_table():
     left = ["".join(rng.choices("ab", k=rng.randint(0, 25))) for _ in range(2000)]
     right = [_edited(rng, t, rng.randint(0, 5)) for t in left]
     for limit in (0, 1, 2, 4):
-        assert within_edits(left, right, limit).tolist() == [_distance(a, b) <= limit for a, b in zip(left, right)]
+        wanted = [_distance(a, b) <= limit for a, b in zip(left, right)]
+        assert within_edits(left, right, limit).tolist() == wanted
+        assert [bool(within_edits([a + "c" * 90], [b + "c" * 90], limit)[0]) for a, b in zip(left, right)] == [
+            _distance(a + "c" * 9, b + "c" * 9) <= limit for a, b in zip(left, right)]
 
 
 def test_repeated_lines_match_brute_force(spark):
@@ -105,6 +108,33 @@ def test_repeated_lines_match_brute_force(spark):
         assert {r.doc.doc_id: r.text for r in found} == wanted
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    rng = random.Random(2)
+    lines, wanted = [], []
+    for length in (30, 59, 60, 89, 90, 130, 170, 200, 209, 210, 300, 419, 420, 900):
+        for edits in (1, 2, 4, 7, 9):
+            for _ in range(3):
+                line = "".join(rng.choices("abcdefgh ", k=length))
+                lines += [line, _edited(rng, line, edits)]
+                shorter = min(map(len, lines[-2:]))
+                near = shorter >= 30 and _distance(*lines[-2:]) <= min(7, shorter // 30)
+                wanted += [0, int(near)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert [found[i] for i in range(len(lines))] == wanted and sum(wanted) > 80
+
+
+def test_large_groups_of_near_lines_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_ROWS", 8)
+    rng = random.Random(3)
+    start, ends = "".join(rng.choices("abcdefgh ", k=40)), ["".join(rng.choices("abcdefgh ", k=40)) for _ in range(12)]
+    lines = list(dict.fromkeys(_edited(rng, start + rng.choice(ends), rng.choice([0, 1, 2, 3])) for _ in range(90)))
+    wanted = [int(any(_distance(a, b) <= min(len(a), len(b)) // 30 for a in lines[:i])) for i, b in enumerate(lines)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert [found[i] for i in range(len(lines))] == wanted and 10 < sum(wanted) < len(lines) - 10
+
+
 def _vectors():
     rng = np.random.default_rng(0)
     rows = rng.normal(size=(400, 16)).astype(np.float32)
