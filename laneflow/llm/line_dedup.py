@@ -30,7 +30,7 @@ from laneflow.llm.tables import read_table
 from laneflow.operators.joins import bounded_side, join_small
 from laneflow.session import new_run_dir
 
-MIN_CHARS = 30  # shorter lines, such as headings or closing words, may repeat
+MIN_CHARS = 30  # in shorter lines a single edit can change the meaning, so only exact repeats go
 CHARS_PER_EDIT = 30
 MOST_EDITS = 7
 BLOCK_ROWS = 512
@@ -44,13 +44,13 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD6E8FEB86659FD93
 
 
-def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Lines of at least ``min_chars`` characters with their place and a hash.
+def split_lines(docs: DataFrame) -> DataFrame:
+    """All lines that are not empty, with their place and a hash.
 
     Rows that are equal in ``doc_id`` and ``text`` have the same ``doc_key``.
     """
     lines = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("length", F.length("line")).where(F.col("length") >= min_chars)
+    lines = lines.withColumn("length", F.length("line")).where("length > 0")
     return lines.select(F.struct("doc_id", "doc_key", "line_no").alias("place"), F.xxhash64("line").alias("line_id"), "length", "line")
 
 
@@ -232,12 +232,12 @@ def near_copies(lines: DataFrame, n_lines: int, min_edits: int, min_chars: int)
 def repeated_lines(docs: DataFrame, min_edits: int, min_chars: int) -> DataFrame:
     """``doc_key`` and the numbers of the lines (``dropped``) that repeat earlier ones."""
     spark = docs.sparkSession
-    lines = split_lines(docs, min_chars)
+    lines = split_lines(docs)
     path = new_run_dir(spark, "lines")
     lines.drop("line").write.parquet(path)  # a tenth of the text, read twice
     places = spark.read.parquet(path)
     copies = places.groupBy("line_id", "length").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = near_copies(lines, places.count(), min_edits, min_chars).withColumn("near", F.lit(True))
+    near = near_copies(lines.where(F.col("length") >= min_chars), places.count(), min_edits, min_chars).withColumn("near", F.lit(True))
     rules = copies.drop("n").join(near, ["line_id", "length"], "full")
     found = join_small(places, rules, ["line_id", "length"]).where("near or place <> kept")
     return found.groupBy("place.doc_key").agg(F.collect_set("place.line_no").alias("dropped"))
@@ -255,8 +255,9 @@ def drop_repeated_lines(docs: DataFrame, min_edits: int = 1, min_chars: int = MI
     """``docs`` without lines that repeat an earlier line of any document.
 
     Returns columns ``doc`` (the input row), ``text`` (what is left of it) and
-    ``n_dropped``.  Lines shorter than ``min_chars`` characters always stay, and
-    no line is compared with them.  ``min_edits`` edits are allowed at any length.
+    ``n_dropped``.  Exact repeats go at any length, except for empty lines; lines
+    shorter than ``min_chars`` characters have no near copies.  From there on
+    ``min_edits`` edits are allowed at least.
     Null and empty texts stay as they are; null ids sort first.  Rows that are
     equal in ``doc_id`` and ``text`` count as one document and keep the same
     lines, but a line repeated inside a document stays only once.

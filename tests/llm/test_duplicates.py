@@ -92,17 +92,17 @@ def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(1)
     base = ["".join(rng.choices("abcdefgh ", k=rng.randint(6, 40))) for _ in range(30)]
     docs = [(i, "\n".join(_edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2])) for _ in range(rng.randint(1, 8)))) for i in range(60)]
-    docs += [(500, None), (501, ""), (502, "\n\n"), (503, docs[0][1])]
+    docs += [(500, None), (501, ""), (502, "\n\n"), (503, docs[0][1]), (504, "The end.\n\nnew"), (505, "The end.\n\nnewer")]
     table = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, line string")
     for edits in (1, 2):
         seen, wanted = [], {}
         for i, text in docs:
             kept = []
             for line in (text or "").split("\n"):
-                if len(line) < 8 or not any(abs(len(x) - len(line)) <= edits and _distance(x, line) <= edits for x in seen):
+                near = [x for x in seen if min(len(x), len(line)) >= 8 and abs(len(x) - len(line)) <= edits]
+                if not line or (line not in seen and not any(_distance(x, line) <= edits for x in near)):
                     kept.append(line)
-                if len(line) >= 8:
-                    seen.append(line)
+                seen.append(line)
             wanted[i] = None if text is None else "\n".join(kept)
         found = line_dedup.drop_repeated_lines(table, edits, 8).collect()
         assert {r.doc.doc_id: r.text for r in found} == wanted
