@@ -98,8 +98,10 @@ def randomness_bin(value: Column, alphabet: str) -> Column:
 
 def _tested(span: Column) -> Column:
     """A candidate with its length class and the bin of its p-value."""
-    value = F.translate(span["value"], "-_", "+/")
-    bins = (F.when(value.rlike("^[0-9a-f]+$"), randomness_bin(value, HEX_DIGITS))
+    digits = F.lower(F.translate(span["value"], "-", ""))  # hexadecimal keys may be upper-case or in groups
+    is_hex = digits.rlike("^[0-9a-f]+$")
+    value = F.when(is_hex, digits).otherwise(F.translate(span["value"], "-_", "+/"))
+    bins = (F.when(is_hex, randomness_bin(value, HEX_DIGITS))
             .when(value.rlike("^[A-Z2-7]+$"), randomness_bin(value, BASE32))
             .otherwise(randomness_bin(value, BASE64)))
     return F.struct(span["start"].alias("start"), span["end"].alias("end"),

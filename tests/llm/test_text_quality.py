@@ -57,6 +57,20 @@ def test_random_strings_are_found_and_names_are_not(spark):
     assert not any("random" in found[i] for i in range(50, len(found)))
 
 
+def test_hexadecimal_keys_are_found_in_any_form(spark):
+    rng = random.Random(0)
+    # Made-up keys and numbers for the test.
+    keys = ["".join(rng.choices("0123456789ABCDEF", k=k)) for k in (40, 64) for _ in range(50)]
+    for letters in ("0123456789abcdef", "0123456789ABCDEF"):
+        keys += ["-".join("".join(rng.choices(letters, k=k)) for k in (8, 4, 4, 4, 12)) for _ in range(50)]
+    numbers = [f"2024-01-{i % 28 + 1:02}-0000-{i:08}" for i in range(100)] + ["ABCD-1234-" * 3 + "ABCD"]
+    docs = spark.createDataFrame(list(enumerate(f"see {t} here" for t in keys + numbers)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secret_scan.scan_secrets(docs).collect()}
+    hits = [f"random:4:{4 + len(k)}" == found[i] for i, k in enumerate(keys)]
+    assert [sum(hits[i : i + 50]) >= 40 for i in range(0, 200, 50)] == [True] * 4, [sum(hits[i : i + 50]) for i in range(0, 200, 50)]
+    assert not any("random" in found[i] for i in range(len(keys), len(found)))
+
+
 def test_mix_meets_its_targets(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     labelled = docs.select("text", F.col("lang").alias("domain"))
