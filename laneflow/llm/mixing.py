@@ -22,12 +22,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.llm.sampling import hash_sample
 from laneflow.llm.storage import checkpointed
 from laneflow.llm.tables import read_table
 
 BUCKETS = 4096
-TRAINING_ROWS = 4000  # labelled rows that the classifier is fitted on
+ROWS_PER_DOMAIN = 1000  # labelled rows of each domain that the classifier is fitted on
+HASHES = 1 << 48
 # A text counts as this many independent words, so that long ones stay uncertain.
 EVIDENCE_WORDS = 20
 TOLERANCE = 1e-3
@@ -68,16 +68,24 @@ class DomainModel:
         return raised.select(*kept, "n_tokens", F.transform("raised", lambda r: r / total).alias("domain_chance"))
 
 
-def fit_domains(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> DomainModel | None:
-    """Learn from ``text`` and ``domain`` of about ``max_rows`` rows, chosen by hash.
+def fit_domains(labelled: DataFrame, targets: dict[str, float] | None = None) -> DomainModel | None:
+    """Learn from ``text`` and ``domain``.
 
-    Rows without a domain are ignored.  Returns None where no row has one.
+    All rows count for the domains and their priors.  Words are learned from
+    about ``ROWS_PER_DOMAIN`` rows of each domain, chosen by hash, so a rare
+    domain is known as well as a common one.  Rows without a domain are ignored.
+    Returns None where no row has one.  A target for an unknown domain is an error.
     """
     named = labelled.select("text", F.col("domain").cast("string").alias("domain")).where("domain is not null")
-    sample = hash_sample(named, max_rows, "text").select("domain", word_buckets(F.col("text")).alias("buckets"))
-    sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
+    sizes = {r["domain"]: r["count"] for r in named.groupBy("domain").count().collect()}
+    if unknown := sorted(set(targets or {}) - set(sizes)):
+        raise ValueError(f"no labelled row has the target domains {unknown}")
     if not sizes:
         return None
+    limits = {d: HASHES * min(n, ROWS_PER_DOMAIN) // n for d, n in sizes.items()}
+    limit = F.element_at(F.from_json(F.lit(json.dumps(limits)), "map<string,long>"), F.col("domain"))
+    sample = named.where(F.pmod(F.xxhash64("text", F.lit(0)), F.lit(HASHES)) < limit)
+    sample = sample.select("domain", word_buckets(F.col("text")).alias("buckets"))
     counts = sample.select("domain", F.explode("buckets").alias("b")).groupBy("domain", "b").count().collect()
     domains = sorted(sizes)
     table = {d: [0.5] * BUCKETS for d in domains}
@@ -128,7 +136,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     is 1.  Repeated rows and null ids keep their own rows; other columns are
     ignored.
     """
-    model = fit_domains(labelled)
+    model = fit_domains(labelled, targets)
     if model is None:
         none = F.lit(None).cast("map<string,double>")
         return docs.select("doc_id", F.size(word_buckets(F.col("text"))).alias("n_tokens"), none.alias("domain_chance"), F.lit(1.0).alias("rate"))
@@ -145,7 +153,7 @@ def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, flo
     A rate of 1.3 gives one row, and a second one for three documents in ten,
     chosen by a hash of the id and the text.  With ``least`` 1 no row is lost.
     """
-    model = fit_domains(labelled)
+    model = fit_domains(labelled, targets)
     if model is None:
         return docs
     members = model.probabilities(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), "doc", "doc_id")

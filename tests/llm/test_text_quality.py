@@ -7,6 +7,7 @@ import re
 import string
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from laneflow.llm import mixing, quality, secret_scan
@@ -85,6 +86,17 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_rare_domains_are_known_and_unknown_targets_are_errors(spark):
+    common = spark.range(60_000).select(F.concat(F.lit("plain words "), "id").alias("text"), F.lit("common").alias("domain"))
+    rare = spark.createDataFrame([("seldom seen terms", "rare"), ("seldom read terms", "rare")], "text string, domain string")
+    labelled = common.union(rare)
+    model = mixing.fit_domains(labelled)
+    assert model.domains == ["common", "rare"] and model.priors == [60_000 / 60_002, 2 / 60_002]
+    docs = labelled.select(F.monotonically_increasing_id().alias("doc_id"), "text")
+    with pytest.raises(ValueError, match="missing"):
+        mixing.mixing_rates(docs, labelled, {"common": 0.5, "missing": 0.5})
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark):
     folder = data_dir("odd")
     table = spark.read.parquet(f"{folder}/documents.parquet")
