@@ -31,6 +31,7 @@ HASHES = 1 << 48
 # A text counts as this many independent words, so that long ones stay uncertain.
 EVIDENCE_WORDS = 20
 TOLERANCE = 1e-3
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 MAX_STEPS = 100
 
 
@@ -165,6 +166,6 @@ def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, flo
 
 
 def mixing_rates_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates that lift the smaller languages of the documents."""
+    """Rates that bring the languages of the documents to ``LANGUAGE_WEIGHTS``."""
     docs = read_table(spark, folder, "documents")
-    return mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")))
+    return mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)

@@ -86,6 +86,13 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_language_query_meets_its_weights(spark):
+    rates = mixing.mixing_rates_query(spark, data_dir("sf0.01"))
+    total = rates.select(F.explode("domain_chance"), "n_tokens", "rate").groupBy("key").agg(F.sum(F.col("value") * F.col("n_tokens") * F.col("rate")))
+    tokens = dict(map(tuple, total.collect()))
+    assert all(abs(tokens[d] / sum(tokens.values()) - w) < 0.01 for d, w in mixing.LANGUAGE_WEIGHTS.items())
+
+
 def test_rare_domains_are_known_and_unknown_targets_are_errors(spark):
     common = spark.range(60_000).select(F.concat(F.lit("plain words "), "id").alias("text"), F.lit("common").alias("domain"))
     rare = spark.createDataFrame([("seldom seen terms", "rare"), ("seldom read terms", "rare")], "text string, domain string")
