@@ -36,6 +36,8 @@ from laneflow.llm.tables import bound_text_batches, read_table, tokenizer_file
 CUT = re.compile(r"(?<=\S) (?=\S)")
 ODD_BLANKS = re.compile(r"\A\s|\s\s|\s\Z")
 BLOCK_WORDS = 500  # encoded at once
+SLICE_WORDS = 10_000  # aligned at once, to bound a worker's memory
+SLICE_DOCS = 250  # whose links are counted at once
 MOST_SENT = 2_000_000  # link counts that are sent to every task, of 17 bytes each
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
@@ -60,6 +62,14 @@ class Words(NamedTuple):
     starts: np.ndarray  # of each word's links
     links: np.ndarray  # a pair of ids as one number
 
+    @classmethod
+    def joined(cls, parts: list[Words]) -> Words:
+        whole, sizes, groups, starts, links = zip(*parts, strict=True)
+        before = np.cumsum([0, *map(len, links)])
+        starts = [part[:-1] + n for part, n in zip(starts, before, strict=False)]
+        return cls(np.concatenate(whole), np.concatenate(sizes), pa.concat_arrays(groups),
+                   np.concatenate([*starts, before[-1:]]), np.concatenate(links))
+
 
 class Tokens(NamedTuple):
     """Token ids of a list of words; word i has ``ids[ends[i]:ends[i + 1]]``."""
@@ -98,7 +108,8 @@ class Vocabulary:
         Where its tokens don't add up to its words, they are encoded one by one.
         """
         all_ids, sizes = [], [[0]]
-        for block, ids in zip(blocks, encode([" ".join(block) for block in blocks]), strict=True):
+        for block in blocks:
+            ids = encode([" ".join(block)])[0]
             upto = np.cumsum(self.sizes[ids])
             ends = np.cumsum([1 + len(word.encode()) for word in block])
             places = np.searchsorted(upto, ends)
@@ -178,7 +189,10 @@ class Batch:
         split = [(CUT.split(t) if ODD_BLANKS.search(t) else t.split(" ")) if t else [] for t in texts.to_pylist()]
         self.ends = np.cumsum([0, *map(len, split)])
         flat = pa.array(itertools.chain.from_iterable(split), pa.string(), size=int(self.ends[-1])).dictionary_encode()
-        self.numbers, self.words = flat.indices.to_numpy(), tool.align(flat.dictionary)
+        del split
+        self.numbers, words = flat.indices.to_numpy(), flat.dictionary
+        slices = range(0, max(1, len(words)), SLICE_WORDS)
+        self.words = Words.joined([tool.align(words.slice(i, SLICE_WORDS)) for i in slices])
         self.whole = self.sums(~self.words.whole) == 0
 
     def sums(self, values: np.ndarray) -> np.ndarray:
@@ -191,19 +205,21 @@ class Batch:
         words = pa.ListArray.from_arrays(self.ends.astype(np.int32), self.words.groups.take(pa.array(self.numbers)))
         return pc.if_else(pa.array(self.whole), pc.utf8_rtrim(pc.binary_join(words, ""), ";"), "")
 
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct links of each document: document, link, how often."""
-        docs = np.repeat(np.arange(len(self.whole)), np.diff(self.ends))
-        kept = self.whole[docs]
-        n_words = max(1, len(self.words.groups))
-        held, times = np.unique(docs[kept] * n_words + self.numbers[kept], return_counts=True)
-        places, lengths = expand(self.words.starts, held % n_words)
-        names, dense = np.unique(self.words.links, return_inverse=True)
-        n_names = max(1, len(names))
-        cells = np.repeat(held // n_words, lengths) * n_names + dense[places]
+    def links(self) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, ...]]]:
+        """All distinct links, and runs of documents with theirs: document, place in the first array, how often."""
+        names, places = np.unique(self.words.links, return_inverse=True)
+        return names, (self._links(i, len(names), places) for i in range(0, max(1, len(self.whole)), SLICE_DOCS))
+
+    def _links(self, start: int, n_names: int, names: np.ndarray) -> tuple[np.ndarray, ...]:
+        ends = self.ends[start : start + SLICE_DOCS + 1]
+        docs, numbers = np.repeat(np.arange(start, start + len(ends) - 1), np.diff(ends)), self.numbers[ends[0] : ends[-1]]
+        kept, n_words = self.whole[docs], len(self.words.groups)
+        held, times = np.unique(docs[kept] * n_words + numbers[kept], return_counts=True)
+        places, lengths = expand(self.words.starts, held % max(1, n_words))
+        cells = np.repeat(held // max(1, n_words), lengths) * n_names + names[places]
         found, inverse = np.unique(cells, return_inverse=True)
         often = np.bincount(inverse, np.repeat(times, lengths), len(found)).astype(np.int64)
-        return found // n_names, names[found % n_names] if len(names) else found, often
+        return found // max(1, n_names), found % max(1, n_names), often
 
 
 def link_counts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -217,7 +233,11 @@ def link_counts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(path_a, path_b)
         for batch in batches:
-            links, n = np.unique(Batch(batch["text"], tool).links()[1], return_counts=True)
+            links, runs = Batch(batch["text"], tool).links()
+            n = np.zeros(len(links), np.int64)
+            for _, places, _ in runs:
+                n += np.bincount(places, minlength=len(n))
+            links, n = links[n > 0], n[n > 0]  # some stand only in texts without tokens
             yield pa.RecordBatch.from_pydict({"a": links // tool.size_b, "b": links % tool.size_b, "n": n})
 
     found = docs.select("text").mapInArrow(count, "a long, b long, n long")
@@ -278,9 +298,10 @@ def _with_joined_counts(texts: DataFrame, counts: DataFrame, path_a: str, path_b
         tool = aligner(path_a, path_b)
         for batch in batches:
             aligned = Batch(batch["text"], tool)
-            of, *links = aligned.links()
+            names, runs = aligned.links()
+            of, places, times = map(np.concatenate, zip(*runs, strict=True))
             ends = pa.array(np.searchsorted(of, np.arange(len(batch) + 1)).astype(np.int32))
-            lists = {name: pa.ListArray.from_arrays(ends, pa.array(x)) for name, x in zip(("link", "times"), links, strict=True)}
+            lists = {name: pa.ListArray.from_arrays(ends, pa.array(x)) for name, x in (("link", names[places]), ("times", times))}
             yield pa.RecordBatch.from_pydict(_measured(batch, aligned) | lists)
 
     fields = f"doc_id long, {' long, '.join(COUNTS[:4])} long, groups string, link array<long>, times array<long>"
