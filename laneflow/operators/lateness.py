@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from laneflow.functions.arrival import arrival_key, window_index, windows_passed
@@ -81,10 +81,22 @@ def attach_watermarks(kept: DataFrame, marks: DataFrame, unit_cols: Sequence[str
     ``unit_ord << b | (position - min)``, which keeps arg-min aggregates on
     fast long arithmetic; otherwise it is the decimal ``arrival_key``.
     """
-    stats = [F.max("unit_ord").alias("_units")]
-    if position:
-        stats += [F.min("_pmin").alias("_lo"), F.max("_pmax").alias("_hi")]
-    side, row = bounded_side(marks, *stats)
+    return attach_bounded(kept, *bounded_side(marks, *_arrival_range(position)), unit_cols, group_cols, position)
+
+
+def _arrival_range(position: str | None) -> list[Column]:
+    spans = [F.min("_pmin").alias("_lo"), F.max("_pmax").alias("_hi")] if position else []
+    return [F.max("unit_ord").alias("_units"), *spans]
+
+
+def bounded_watermarks(marks: DataFrame, position: str | None = None) -> tuple[DataFrame, Row]:
+    """``marks`` for ``attach_bounded``, with their greatest ``watermark``."""
+    return bounded_side(marks, *_arrival_range(position), F.max("watermark").alias("watermark"))
+
+
+def attach_bounded(kept: DataFrame, side: DataFrame, row: Row, unit_cols: Sequence[str],
+                   group_cols: Sequence[str] = (), position: str | None = None) -> DataFrame:
+    """``attach_watermarks`` for marks that have gone through ``bounded_side``."""
     joined = kept.join(side, [*group_cols, *unit_cols], "inner")
     if not position:
         return joined

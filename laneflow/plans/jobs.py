@@ -79,9 +79,13 @@ def _arrivals(kept: DataFrame, window_s: int) -> DataFrame:
     ``report_seq``, so the report aggregates apply unchanged.  Text can hold
     any 64-bit speed, so speeds are summed as decimals.
     """
-    if "spd" in kept.columns:
-        kept = kept.withColumn("spd", F.col("spd").cast("decimal(19,0)"))
-    live = drop_late(kept, window_s, unit_cols=["file_name"], order_cols=FILE_ORDER, position="line_no")
+    return like_reports(drop_late(kept, window_s, unit_cols=["file_name"], order_cols=FILE_ORDER, position="line_no"))
+
+
+def like_reports(live: DataFrame) -> DataFrame:
+    """Lines in time, with the columns that order reports by arrival."""
+    if "spd" in live.columns:
+        live = live.withColumn("spd", F.col("spd").cast("decimal(19,0)"))
     return live.withColumn("batch_id", F.col("unit_ord")).withColumn("report_seq", F.col("line_no"))
 
 

@@ -35,22 +35,44 @@ def relative_name(path: Column, root: str) -> Column:
     return F.when(name == "", decoded).otherwise(name)
 
 
+def _text_options(reader):
+    return reader.option("lineSep", "\n").option("recursiveFileLookup", "true")
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Text rows with the file, its modification time and the split that they come from."""
+    return text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("file_mtime"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def landed_text_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Text files as they land below ``root``, oldest first, whole files at a time.
+
+    ``foreachBatch`` handlers get line numbers with ``number_lines``.
+    """
+    reader = _text_options(spark.readStream).option("maxFilesPerTrigger", max_files_per_trigger)
+    return _with_origin(reader.text(root))
+
+
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """(file_name, file_mtime, line_no, line) for every file below ``root``.
+    """(file_name, file_mtime, line_no, line) for every file below ``root``."""
+    return number_lines(_with_origin(_text_options(spark.read).text(root)), root)
+
+
+def number_lines(text: DataFrame, root: str) -> DataFrame:
+    """(file_name, file_mtime, line_no, line) of text rows with their origin.
 
     The text is read once and stored with its row ids below the shared
     checkpoint folder: where Spark cuts files depends on the cores it has at
     the time, so two reads may number lines differently.
     """
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    spark = text.sparkSession
     stored = new_run_dir(spark, "landed_lines")
-    raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_modification_time").alias("file_mtime"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-    ).write.parquet(stored)
+    text.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
     rows = spark.read.parquet(stored)
     splits = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

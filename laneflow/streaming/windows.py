@@ -1,182 +1,152 @@
-"""Batch-ordered window aggregation as a restartable streaming job.
-
-The stream reads landed reports in the order of their arrival batches.
-Each micro-batch is handled by ``foreachBatch`` with the same partial
-aggregates the batch queries use:
-
-1. keep the reports the query reads and drop redeliveries, those of the last
-   batch's reports in earlier micro-batches included;
-2. per arrival batch, the watermark is the greatest kept time of all earlier
-   batches -- earlier micro-batches (carried state) and earlier batches of
-   this micro-batch (a prefix maximum over a per-batch table);
-3. drop late reports, aggregate the rest into per-window partials and merge
-   them with the open windows carried in state;
-4. emit the windows that batches before the last one have closed, and keep the
-   others open: more of the last batch may still come.
-
-State -- the open windows' partials, the last batch's report ids, and (in the
-micro-batch's commit marker) the watermark with the last batch's number and
-greatest time -- lives on shared storage, so a restart resumes exactly where the last committed micro-batch
-left off.  ``flush`` emits the windows still open at the end of a finite
-input.  Batches must arrive in ascending ``batch_id`` order; then the result
-equals the batch query on the same reports, wherever the micro-batches cut.
+"""Windows of a feed, each written once, as soon as nothing later can change it.
+
+The stream reads landed reports in the order of their arrival units (batches or
+files).  For each micro-batch ``foreachBatch``
+
+1. appends the rows that the query keeps to a table of the job;
+2. finds how far the feed has come: the greatest kept time of all units but the
+   newest, of which more may still come;
+3. takes the windows that this closes from the table, drops their late rows and
+   copies, and hands them to the batch query's own functions;
+4. appends their results as CSV and commits the micro-batch.
+
+The commit names the folders that open windows still need and the first open
+window of each output.  A restart goes on from there, and a repeated micro-batch
+finds its commit and does nothing.  Nothing is merged or rewritten, so the
+result equals the batch query on the same rows, wherever the micro-batches cut.
+Units must arrive in ascending order.  ``flush`` writes the windows still open
+at the end of a finite input.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from laneflow.functions.arrival import window_index
 from laneflow.operators.dedup import distinct_reports
-from laneflow.operators import joins
-from laneflow.operators.lateness import is_late
+from laneflow.operators.lateness import attach_bounded, bounded_watermarks, is_late, unit_watermarks
+from laneflow.sources.sinks import write_csv, write_table
 from laneflow.streaming.commits import CommitLog
 
 
 @dataclass
-class Rollup:
-    """A second window stage fed by the first stage's closed rows."""
+class WindowOutput:
+    """Results of tumbling windows of ``size_s`` seconds."""
 
-    partials: Callable[[DataFrame], DataFrame]  # closed first-stage rows -> partials with column p
-    merge: Callable[[DataFrame], DataFrame]
-    finish: Callable[[DataFrame], DataFrame]
     size_s: int
-    output: str = "rollup"
+    result: Callable[[DataFrame], DataFrame]  # rows of closed windows, late ones dropped -> output rows
 
 
 @dataclass
 class WindowSpec:
-    keep: Callable[[DataFrame], DataFrame]  # reports -> kept rows (report_seq, batch_id, time, ...)
-    partials: Callable[[DataFrame], DataFrame]  # live rows -> partials with column w
-    merge: Callable[[DataFrame], DataFrame]
-    finish: Callable[[DataFrame], DataFrame]  # closed partials -> output rows
+    """A query over a feed.
+
+    A row is late by ``window_s``; each output's size is a multiple of it.
+    ``unit`` names an arrival unit, ``order`` sorts units and ``position``
+    sorts the rows of one.
+    """
+
+    keep: Callable[[DataFrame], DataFrame]
     window_s: int
-    output: str = "output"
-    rollup: Rollup | None = None
-    closed_rows: Callable[[DataFrame], DataFrame] | None = None  # closed partials -> rollup input
+    outputs: dict[str, WindowOutput]
+    unit: tuple[str, ...] = ("batch_id",)
+    order: tuple[str, ...] = ("batch_id",)
+    position: str = "report_seq"
+    arrived: Callable[[DataFrame], DataFrame] = distinct_reports
+    rejects: Callable[[DataFrame], DataFrame] | None = None  # rows to put aside, with the reason
 
 
 class BatchOrderedWindows:
-    """``foreachBatch`` handler with checkpointed open windows; see module doc."""
+    """``foreachBatch`` handler; see the module's text."""
 
     def __init__(self, spark: SparkSession, job_dir: str, spec: WindowSpec):
         self.spark = spark
         self.spec = spec
         self.log = CommitLog(spark, job_dir)
 
-    # -- state ------------------------------------------------------------
-    def _last_state(self):
+    def _progress(self) -> tuple[dict[str, int], dict[str, int]]:
+        """Folders of kept rows with their greatest time, and the first open window of each output."""
         done = [e for e in self.log.epochs() if e != "final"]
-        if not done:
-            return (None, None, None), None, None, None
-        epoch = done[-1]
-        attempt = self.log.attempt_of(epoch)
-        folder = self.log.folder("state", epoch, attempt)
-        marks = tuple(int(x) if x else None for x in self.log.note_of(epoch).split(","))
-        open_windows = self.spark.read.parquet(f"{folder}/open")
-        open_periods = self.spark.read.parquet(f"{folder}/periods") if self.spec.rollup else None
-        return marks, open_windows, open_periods, self.spark.read.parquet(f"{folder}/seen")
-
-    def _write(self, df: DataFrame, path: str, fmt: str = "parquet") -> None:
-        writer = df.write.mode("errorifexists")
-        if fmt == "csv":
-            writer.option("header", "false").csv(path)
-        else:
-            writer.parquet(path)
-
-    # -- one micro-batch --------------------------------------------------
+        return tuple(json.loads(self.log.note_of(done[-1]))) if done else ({}, {})
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         epoch = f"{epoch_id:010d}"
         if self.log.attempt_of(epoch) is not None:
             return  # already applied before a restart
         attempt = self.log.new_attempt()
-        spec = self.spec
-        (passed, last, last_max), open_windows, open_periods, seen = self._last_state()
-
-        kept = distinct_reports(spec.keep(batch))
-        if seen is not None:
-            kept = kept.join(seen, "report_seq", "left_anti")
-        kept = kept.persist()
-        per_batch = kept.groupBy("batch_id").agg(F.max("time").alias("_bmax"))
-        if last is not None:
-            carried = self.spark.createDataFrame([(last, last_max)], "batch_id long, _bmax long")
-            per_batch = per_batch.unionByName(carried).groupBy("batch_id").agg(F.max("_bmax").alias("_bmax"))
-        per_batch = per_batch.persist()
-        try:
-            n_batches, newest = per_batch.agg(F.count(F.lit(1)), F.max(F.struct("batch_id", "_bmax"))).collect()[0]
-            earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-            before = F.greatest(F.max("_bmax").over(earlier), F.lit(passed).cast("bigint"))
-            marks = per_batch.select("batch_id", before.alias("watermark")).persist()
-            if newest is not None:
-                passed = marks.agg(F.max("watermark")).collect()[0][0]
-            side = F.broadcast(marks) if n_batches <= joins.MAX_BROADCAST_ROWS else marks
-            live = kept.join(side, "batch_id").where(~is_late(spec.window_s))
-            partials = spec.partials(live)
-            merged = spec.merge(partials if open_windows is None else partials.unionByName(open_windows)).persist()
-            if passed is None:
-                closed, still_open = merged.limit(0), merged
-            else:
-                first_open = passed // spec.window_s
-                closed, still_open = merged.where(F.col("w") < first_open), merged.where(F.col("w") >= first_open)
-            self._emit(closed, still_open, open_periods, passed, epoch, attempt)
-            ids = kept.where(F.col("batch_id") == F.lit(newest and newest["batch_id"])).select("report_seq")
-            if seen is not None and newest and newest["batch_id"] == last:
-                ids = ids.unionByName(seen)
-            self._write(ids, f"{self.log.folder('state', epoch, attempt)}/seen")
-            merged.unpersist()
-            marks.unpersist()
-        finally:
-            per_batch.unpersist()
-            kept.unpersist()
-        note = (passed, *(newest or (None, None)))
-        self.log.commit(epoch, attempt, ",".join("" if x is None else str(x) for x in note))
-
-    def _emit(self, closed, still_open, open_periods, wm, epoch, attempt, final=False):
-        spec = self.spec
-        log = self.log
-        self._write(spec.finish(closed), log.folder(spec.output, epoch, attempt), "csv")
-        state = log.folder("state", epoch, attempt)
-        if spec.rollup is not None:
-            r = spec.rollup
-            fresh = r.partials(spec.closed_rows(closed))
-            periods = r.merge(fresh if open_periods is None else fresh.unionByName(open_periods)).persist()
-            if final:
-                done, keep = periods, periods.limit(0)
-            elif wm is None:
-                done, keep = periods.limit(0), periods
-            else:
-                first_open = wm // r.size_s
-                done, keep = periods.where(F.col("p") < first_open), periods.where(F.col("p") >= first_open)
-            self._write(r.finish(done), log.folder(r.output, epoch, attempt), "csv")
-            if not final:
-                self._write(keep, f"{state}/periods")
-            periods.unpersist()
-        if not final:
-            self._write(still_open, f"{state}/open")
-
-    # -- end of input -----------------------------------------------------
+        folders, first_open = self._progress()
+        kept = self.log.folder("kept", epoch, attempt)
+        seen = Observation()
+        write_table(self.spec.keep(batch).observe(seen, F.max("time").alias("latest")), kept)
+        if self.spec.rejects:
+            write_table(self.spec.rejects(batch), self.log.folder("quarantine", epoch, attempt))
+        latest = seen.get["latest"]
+        if latest is not None:
+            folders[kept] = latest
+            first_open = self._write_closed(folders, first_open, epoch, attempt)
+        needed = {folder: latest for folder, latest in folders.items() if self._is_needed(latest, first_open)}
+        self.log.commit(epoch, attempt, json.dumps([needed, first_open]))
+
+    def _is_needed(self, latest: int, first_open: dict[str, int]) -> bool:
+        return not first_open or any(latest // output.size_s >= first_open[name] for name, output in self.spec.outputs.items())
+
+    def _write_closed(self, folders: dict[str, int], first_open: dict[str, int], epoch: str, attempt: str,
+                      final: bool = False) -> dict[str, int]:
+        """Write the windows that are closed now; returns the windows that are open then."""
+        spec, outputs = self.spec, self.spec.outputs
+        if not final and first_open == {name: max(folders.values()) // o.size_s for name, o in outputs.items()}:
+            return first_open  # no window has ended
+        rows = self.spark.read.parquet(*folders)
+        if first_open:  # rows before all open windows can't matter
+            rows = rows.where(F.col("time") > min((first_open[name] - 1) * o.size_s for name, o in outputs.items()))
+        marks = unit_watermarks(rows, spec.unit, spec.order, position=spec.position)
+        marks, found = bounded_watermarks(marks, spec.position)
+        if found["watermark"] is None and not final:
+            return first_open  # one unit so far
+        ends = {name: None if final else found["watermark"] // output.size_s for name, output in outputs.items()}
+        if not final and ends == first_open:
+            return first_open
+        live = attach_bounded(rows, marks, found, spec.unit, position=spec.position)
+        live = spec.arrived(live.where(~is_late(spec.window_s)))
+        for name, output in outputs.items():
+            closed = live.where(_between(window_index("time", output.size_s), first_open.get(name), ends[name]))
+            write_csv(output.result(closed), self.log.folder(name, epoch, attempt))
+        return ends
+
     def flush(self) -> None:
-        """Emit every window (and rollup period) still open; runs once."""
+        """Write every window still open at the end of the input; runs once."""
         if self.log.attempt_of("final") is not None:
             return
         attempt = self.log.new_attempt()
-        (passed, _, _), open_windows, open_periods, _ = self._last_state()
-        if open_windows is not None:
-            self._emit(open_windows, None, open_periods, passed, "final", attempt, final=True)
+        folders, first_open = self._progress()
+        if folders:
+            self._write_closed(folders, first_open, "final", attempt, final=True)
         self.log.commit("final", attempt)
 
     def read_output(self, schema: str, kind: str | None = None) -> DataFrame:
-        """Committed output rows (CSV folders of committed micro-batches)."""
-        folders = self.log.committed_folders(kind or self.spec.output)
+        """Committed rows of an output."""
+        folders = self.log.committed_folders(kind or "output")
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).csv(folders)
 
+    def read_rejects(self) -> DataFrame | None:
+        """Rows put aside by committed micro-batches; None before the first."""
+        folders = self.log.committed_folders("quarantine")
+        return self.spark.read.parquet(*folders) if folders else None
+
+
+def _between(window: Column, first: int | None, end: int | None) -> Column:
+    """Is the window at or after ``first`` and before ``end``?"""
+    return (F.lit(True) if first is None else window >= first) & (F.lit(True) if end is None else window < end)
+
 
-def run_available(spark: SparkSession, source: DataFrame, handler: BatchOrderedWindows, checkpoint: str) -> None:
+def run_available(spark: SparkSession, source: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = (
         source.writeStream.foreachBatch(handler)
