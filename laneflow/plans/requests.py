@@ -14,6 +14,8 @@ once and contributes to each request whose parameters select it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ REQUIRED = {
     "speeding_report": ("input", "startSegment", "endSegment", "time", "speed"),
     "segment_speeds": ("input", "segment"),
 }
+PARAMETERS = ("start_segment", "end_segment", "window_s", "speed_limit", "segment")
+ABSOLUTE = re.compile(r"/|[A-Za-z][A-Za-z0-9+.-]*:")
 INT64 = r"^[+-]?[0-9]+\z"
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
@@ -111,14 +115,15 @@ def valid_requests(requests: DataFrame, job: str) -> DataFrame:
     return validate_requests(requests).where((F.col("job") == job) & F.col("valid"))
 
 
-def _per_request(reports: DataFrame, params: DataFrame, covers, window_s) -> DataFrame:
-    """Reports of every request whose parameters select them, late ones dropped.
+def selected_per_request(reports: DataFrame, params: DataFrame, covers, window_s, copies: bool = True) -> DataFrame:
+    """Reports of every request whose parameters select them, with ``late``.
 
     ``params`` has one row per valid request; ``covers(seg_col)`` says
     whether a request's segment choice includes a segment.  Segments that no
     request covers are dropped first.  Redeliveries are removed *before* reports are paired with requests, and the per-request
     watermarks are derived from a per-(segment, batch) summary of the
     unpaired reports, so only the final pairing multiplies rows by requests.
+    Without ``copies``, equal reports are reports of their own.
     """
     kept = reports.select("report_seq", "batch_id", "time", "vid", "spd", "xway", "seg")
     per_seg, _ = bounded_side(unit_summary(kept, ["batch_id"], ["batch_id"], ["seg"], position="report_seq"))
@@ -133,9 +138,42 @@ def _per_request(reports: DataFrame, params: DataFrame, covers, window_s) -> Dat
     )
     marks = summary_watermarks(per_request, ["batch_id"], ["batch_id"], ["request_id"])
     requested, _ = bounded_side(pairs.select("seg").distinct())
-    paired = distinct_reports(kept.join(requested, "seg", "left_semi")).join(pairs, "seg")
+    kept = kept.join(requested, "seg", "left_semi")
+    paired = (distinct_reports(kept) if copies else kept).join(pairs, "seg")
     live = attach_watermarks(paired, marks, ["batch_id"], ["request_id"], position="report_seq")
-    return live.where(~is_late(window_s))
+    return live.withColumn("late", is_late(window_s))
+
+
+def speeding_params(requests: DataFrame) -> DataFrame:
+    return valid_requests(requests, "speeding_report").select(
+        "request_id", "start_segment", "end_segment", "window_s", "speed_limit"
+    )
+
+
+def in_requested_range(seg: Column) -> Column:
+    return (seg >= F.col("start_segment")) & (seg <= F.col("end_segment"))
+
+
+def speeding_rows(selected: DataFrame) -> DataFrame:
+    """Each request's speeding report from its selected reports."""
+    keys = ["request_id", "window_s", "speed_limit"]
+    stats = speeding.vehicle_window_stats(selected.where("not late"), F.col("window_s"), keys=keys)
+    fast = speeding.speeders(stats, F.col("speed_limit"))
+    return speeding.summarize_windows(fast, keys=["request_id"]).select(
+        "request_id", "first_time", "xway", "n_vehicles", "vids"
+    )
+
+
+def hourly_rows(selected: DataFrame) -> DataFrame:
+    """Each request's hourly speeds from its selected reports."""
+    stats = segment_speeds.hourly_stats(selected.where("not late"), segment_speeds.HOUR_S, keys=["request_id"])
+    return segment_speeds.with_truncated_average(stats)
+
+
+def fastest_rows(hourly: DataFrame) -> DataFrame:
+    """Each request's fastest vehicle per 10-hour period from its hourly speeds."""
+    periods = segment_speeds.period_partials(hourly, segment_speeds.HOUR_S, segment_speeds.ROLLUP_S, keys=["request_id"])
+    return segment_speeds.finish_periods(periods, keys=["request_id"]).select("request_id", "vid", "xway", "avg_speed")
 
 
 def speeding_reports_requested(reports: DataFrame, requests: DataFrame) -> DataFrame:
@@ -146,28 +184,13 @@ def speeding_reports_requested(reports: DataFrame, requests: DataFrame) -> DataF
     through an equi-join.  Lateness is judged per request with that request's
     window.  (request_id, first_time, xway, n_vehicles, vids).
     """
-    params = valid_requests(requests, "speeding_report").select(
-        "request_id", "start_segment", "end_segment", "window_s", "speed_limit"
-    )
     eastbound = reports.where(F.col("dir") == speeding.EASTBOUND)
-    def covers(seg):
-        return (seg >= F.col("start_segment")) & (seg <= F.col("end_segment"))
-
-    live = _per_request(eastbound, params, covers, F.col("window_s"))
-    keys = ["request_id", "window_s", "speed_limit"]
-    stats = speeding.vehicle_window_stats(live, F.col("window_s"), keys=keys)
-    fast = speeding.speeders(stats, F.col("speed_limit"))
-    return speeding.summarize_windows(fast, keys=["request_id"]).select(
-        "request_id", "first_time", "xway", "n_vehicles", "vids"
-    )
+    return speeding_rows(selected_per_request(eastbound, speeding_params(requests), in_requested_range, F.col("window_s")))
 
 
 def _segment_request_hourly(reports: DataFrame, requests: DataFrame) -> DataFrame:
     params = valid_requests(requests, "segment_speeds").select("request_id", "segment")
-    live = _per_request(reports, params, lambda seg: seg == F.col("segment"), segment_speeds.HOUR_S)
-    return segment_speeds.with_truncated_average(
-        segment_speeds.hourly_stats(live, segment_speeds.HOUR_S, keys=["request_id"])
-    )
+    return hourly_rows(selected_per_request(reports, params, lambda seg: seg == F.col("segment"), segment_speeds.HOUR_S))
 
 
 def segment_speeds_requested(reports: DataFrame, requests: DataFrame) -> DataFrame:
@@ -177,38 +200,41 @@ def segment_speeds_requested(reports: DataFrame, requests: DataFrame) -> DataFra
 
 def segment_fastest_requested(reports: DataFrame, requests: DataFrame) -> DataFrame:
     """Fastest vehicle per 10-hour period per valid request."""
-    hourly = _segment_request_hourly(reports, requests)
-    periods = segment_speeds.period_partials(hourly, segment_speeds.HOUR_S, segment_speeds.ROLLUP_S, keys=["request_id"])
-    return segment_speeds.finish_periods(periods, keys=["request_id"]).select("request_id", "vid", "xway", "avg_speed")
+    return fastest_rows(_segment_request_hourly(reports, requests))
 
 
 def write_request_outputs(results: DataFrame, requests: DataFrame, base_dir: str, job: str,
-                          flag: str = "output") -> list[str]:
+                          flag: str = "output", **options) -> list[str]:
     """Write each valid request's rows to its own output path, as CSV.
 
     The paths are those given with ``flag`` (relative paths resolve below
-    ``base_dir``); a request without the flag gets no file.  Repeated
-    submissions naming the same path are written once, from the earliest
-    request.  The list of paths comes from the request table (one entry per
-    submission), not from the data.  Returns the written folders.
+    ``base_dir``); a request without the flag gets no file.  A repeated
+    submission leaves the first one's files as they are.  A different request
+    that names a path already taken is written beside it, to the path with
+    ``-REQUEST_ID`` added.  The list of paths comes from the request table (one
+    entry per submission), not from the data.  ``options`` go to ``write_csv``.
+    Returns the written folders.
     """
     targets = (
         validate_requests(requests)
         .where((F.col("job") == job) & F.col("valid") & F.col(flag).isNotNull())
-        .groupBy(flag).agg(F.min("request_id").alias("request_id"))
-        .collect()
+        .orderBy("request_id").collect()
     )
     results = results.persist()
-    written = []
+    written: dict[str, tuple] = {}
     try:
         for target in targets:
-            path = target[flag] if target[flag].startswith("/") else f"{base_dir.rstrip('/')}/{target[flag]}"
-            rows = results.where(F.col("request_id") == target["request_id"]).drop("request_id")
-            write_csv(rows, path)
-            written.append(path)
+            path = target[flag] if ABSOLUTE.match(target[flag]) else f"{base_dir.rstrip('/')}/{target[flag]}"
+            parameters = tuple(target[name] for name in PARAMETERS)
+            if written.get(path) == parameters:
+                continue
+            if path in written:
+                path = f"{path.rstrip('/')}-{target['request_id']}"
+            write_csv(results.where(F.col("request_id") == target["request_id"]).drop("request_id"), path, **options)
+            written[path] = parameters
     finally:
         results.unpersist()
-    return written
+    return list(written)
 
 
 def job_request_validation_query(spark: SparkSession, tables_dir: str) -> DataFrame:

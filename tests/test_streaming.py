@@ -7,7 +7,7 @@ import os
 from laneflow.plans import exit_lanes, segment_speeds, speeding
 from laneflow.streaming import reports as streams
 from laneflow.streaming.ingest import LineIngest, line_stream, run_ingest
-from laneflow.streaming.upsert import exit_lane_counts_upsert
+from laneflow.streaming import upsert
 from laneflow.streaming.windows import BatchOrderedWindows, run_available
 from tests.conftest import data_dir
 
@@ -89,10 +89,32 @@ def test_line_ingest_exactly_once(spark, scratch):
     assert _rows(handler.quarantine()) == _rows(report_line_rejects(lines))
 
 
-def test_upsert_equals_backfill(spark, scratch):
+def test_upserts_equal_backfills(spark, scratch):
     reports = spark.read.parquet(f"{data_dir('odd')}/position_reports.parquet")
-    got = exit_lane_counts_upsert(spark, reports, f"{scratch}/table", n_runs=3)
-    assert _rows(got) == _rows(exit_lanes.exit_lane_counts_backfill(reports).select(got.columns))
+    cases = [(upsert.exit_lane_query(), exit_lanes.exit_lane_counts_backfill), (upsert.speeding_query(), speeding.speeding_report_backfill)]
+    for i, (query, recomputed) in enumerate(cases):
+        table = upsert.WindowTable(spark, f"{scratch}/table{i}", query)
+        found = upsert.merge_in_runs(table, reports, n_runs=3)
+        assert _rows(found) == _rows(recomputed(reports).select(found.columns))
+
+
+def test_speeding_windows_change_and_go(spark, scratch):
+    """A late report ends a window's only speeding; untouched windows are not written again."""
+    def reports(*rows):
+        return spark.createDataFrame([(seq, batch, time, vid, spd, 0, 1, 0, 52, None) for seq, batch, time, vid, spd in rows], COLS)
+
+    table = upsert.WindowTable(spark, f"{scratch}/table", upsert.speeding_query())
+    assert table.current().collect() == []
+    first = reports((1, 0, 10, 7, 70), (2, 0, 3700, 8, 90))
+    assert table.merge_run("a", first)
+    assert _rows(table.current()) == [(0, 10, 1, [7]), (3600, 3700, 1, [8])]
+    assert table.merge_run("b", reports((3, 1, 20, 7, 30), (2, 0, 3700, 8, 90)))  # the last one is a copy
+    assert _rows(table.current()) == [(3600, 3700, 1, [8])]
+    written = spark.read.parquet(table.log.version_folder("results", *table.log.committed()[-1]))
+    assert [r.of_window for r in written.select("of_window").distinct().collect()] == [0]
+    assert not table.merge_run("a", first)  # repeated after a later run
+    assert table.merge_run("c", reports((4, 2, 30, 7, 100)))
+    assert _rows(table.current()) == [(0, 10, 1, [7]), (3600, 3700, 1, [8])]
 
 
 class _DiesBeforeCommit(BatchOrderedWindows):
@@ -228,10 +250,8 @@ def test_live_chained_windows_equal_exact_results_on_timely_input(spark, scratch
 
 
 def test_upsert_run_without_exit_lane_reports(spark, scratch):
-    from laneflow.streaming.upsert import ExitLaneCountTable
-
     cols = COLS
-    table = ExitLaneCountTable(spark, f"{scratch}/table")
+    table = upsert.WindowTable(spark, f"{scratch}/table", upsert.exit_lane_query())
     first = spark.createDataFrame([(1, 0, 10, 1, 50, 0, 4, 0, 52, None)], cols)
     empty = spark.createDataFrame([(2, 1, 20, 1, 50, 0, 1, 0, 52, None)], cols)
     late = spark.createDataFrame([(3, 2, 30, 2, 50, 0, 4, 0, 52, None), (1, 2, 10, 1, 50, 0, 4, 0, 52, None)], cols)
@@ -241,9 +261,7 @@ def test_upsert_run_without_exit_lane_reports(spark, scratch):
 
 
 def test_upsert_retries_an_earlier_range_after_a_later_one(spark, scratch):
-    from laneflow.streaming.upsert import ExitLaneCountTable
-
-    table = ExitLaneCountTable(spark, f"{scratch}/table")
+    table = upsert.WindowTable(spark, f"{scratch}/table", upsert.exit_lane_query())
     earlier = spark.createDataFrame([(1, 0, 10, 1, 50, 0, 4, 0, 52, None)], COLS)
     later = spark.createDataFrame([(2, 1, 20, 1, 50, 0, 4, 0, 52, None)], COLS)
     assert table.merge_run("b", later) and table.merge_run("a", earlier)
