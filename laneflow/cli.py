@@ -4,11 +4,13 @@ JOB is ``exit_lane_counts``, ``speeding_report`` or ``segment_speeds``; FLAGS
 are ``-name value`` pairs (``-input feed/ -output out/ ...``).  The flags go
 through the same validation as submitted requests (``plans/requests.py``),
 so a missing or non-integer parameter is reported before any job starts.
+``-quarantine FOLDER`` keeps the lines that the job can't use, with the reason.
 """
 
 from __future__ import annotations
 
 import sys
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +22,7 @@ from laneflow.sources.tables import JOB_REQUESTS_SCHEMA
 
 def parse(spark: SparkSession, job: str, flags: list[str]):
     """The validated request row for one submission."""
-    row = [(0, job, " ".join(flags), None)]
+    row = [(0, job, " ".join(quote(flag, safe="/+") for flag in flags), None)]  # a value may hold blanks
     return validate_requests(spark.createDataFrame(row, JOB_REQUESTS_SCHEMA)).collect()[0]
 
 
@@ -32,18 +34,20 @@ def run(spark: SparkSession, job: str, flags: list[str]) -> int:
     if not req["valid"]:
         print("invalid flags: " + ", ".join(req["problems"]), file=sys.stderr)
         return 2
-    source = dict(zip(flags[0::2], flags[1::2]))
-    source = {k.lstrip("-"): v for k, v in source.items()}
+    given: dict[str, str] = {}
+    for name, value in zip(flags[0::2], flags[1::2]):
+        given.setdefault(name.lstrip("-"), value)  # the first one counts, as in validation
+    source, aside = given["input"], given.get("quarantine")
     if job == "exit_lane_counts":
-        jobs.run_exit_lane_count_job(spark, source["input"], output=req["output"])
+        jobs.run_exit_lane_count_job(spark, source, output=given.get("output"), quarantine=aside)
     elif job == "speeding_report":
         jobs.run_speeding_report_job(
-            spark, source["input"], startSegment=req["start_segment"], endSegment=req["end_segment"],
-            time=req["window_s"], speed=req["speed_limit"], output=req["output"],
+            spark, source, startSegment=req["start_segment"], endSegment=req["end_segment"],
+            time=req["window_s"], speed=req["speed_limit"], output=given.get("output"), quarantine=aside,
         )
     else:
         jobs.run_segment_speed_job(
-            spark, source["input"], segment=req["segment"], output1=req["output1"], output2=req["output2"]
+            spark, source, segment=req["segment"], output1=given.get("output1"), output2=given.get("output2"), quarantine=aside
         )
     return 0
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from laneflow.functions.arrival import window_index, windows_passed, with_arrival
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.lateness import is_late, with_watermark
-from laneflow.sources.sinks import write_table
+from laneflow.session import new_run_dir
+from laneflow.sources.sinks import through_csv, write_table
 from laneflow.sources.tables import read_position_reports
 
 EXIT_LANE = 4
@@ -116,8 +117,13 @@ def write_backfill(counts: DataFrame, path: str) -> str:
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:
-    """The backfill table: per hour, the newest version's rows."""
-    versions = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/run=*")
+    """The backfill table: per hour, the newest version's rows.
+
+    Versions that are still being written have no success file and don't count.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/run=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    versions = spark.read.option("basePath", path).parquet(*[file.getPath().getParent().toString() for file in found])
     newest = versions.groupBy("hour_start").agg(F.max("run").alias("run"))
     return versions.join(newest, ["hour_start", "run"], "left_semi").select(
         "hour_start", "xway", "first_time", "lane", "n_reports"
@@ -147,11 +153,15 @@ def late_exit_lane_reports(reports: DataFrame, lane: int = EXIT_LANE, window_s:
 
 
 def exit_lane_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exit_lane_counts(read_position_reports(spark, tables_dir))
+    """Counts written as CSV."""
+    return through_csv(exit_lane_counts(read_position_reports(spark, tables_dir)), "exit_lane_counts")
 
 
 def exit_lane_counts_backfill_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exit_lane_counts_backfill(read_position_reports(spark, tables_dir))
+    """Recounted hours written as a table, in place of an earlier recount of theirs."""
+    path = new_run_dir(spark, "exit_lane_counts_backfill")
+    write_backfill(exit_lane_counts_backfill(read_position_reports(spark, tables_dir)), path)
+    return read_backfill(spark, path)
 
 
 def late_exit_lane_reports_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from laneflow.functions.fields import (
 )
 from laneflow.operators.filtering import keep_rows
 from laneflow.operators.joins import join_small
+from laneflow.session import new_run_dir
 from laneflow.sources.sinks import write_table
 from laneflow.sources.tables import read_report_lines
 
@@ -167,7 +168,10 @@ def relanded_files(lines: DataFrame) -> DataFrame:
 
 
 def decode_report_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_report_lines(read_report_lines(spark, tables_dir))
+    """Typed reports and rejected lines, each written as a table."""
+    path = new_run_dir(spark, "decode_report_lines")
+    write_reports_and_quarantine(read_report_lines(spark, tables_dir), f"{path}/reports", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/reports")
 
 
 def report_line_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.joins import bounded_side
 from laneflow.operators.lateness import attach_watermarks, is_late, summary_watermarks, unit_summary
 from laneflow.plans import segment_speeds, speeding
-from laneflow.sources.sinks import write_csv
+from laneflow.session import new_run_dir
+from laneflow.sources.sinks import through_table, write_csv
 from laneflow.sources.tables import read_job_requests, read_position_reports
 
 FLAGS = ("input", "output", "startSegment", "endSegment", "time", "speed", "segment", "output1", "output2")
@@ -242,15 +243,27 @@ def job_request_validation_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def speeding_reports_requested_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return speeding_reports_requested(read_position_reports(spark, tables_dir), read_job_requests(spark, tables_dir))
+    """All requests' rows, also written to the paths that the requests name."""
+    requests = read_job_requests(spark, tables_dir)
+    rows = through_table(speeding_reports_requested(read_position_reports(spark, tables_dir), requests), "speeding_reports_requested")
+    write_request_outputs(rows, requests, new_run_dir(spark, "speeding_reports_requested"), "speeding_report", "output", single_file=True, sort_by="first_time")
+    return rows
 
 
 def segment_speeds_requested_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_speeds_requested(read_position_reports(spark, tables_dir), read_job_requests(spark, tables_dir))
+    """All requests' rows, also written to the paths that the requests name."""
+    requests = read_job_requests(spark, tables_dir)
+    rows = through_table(segment_speeds_requested(read_position_reports(spark, tables_dir), requests), "segment_speeds_requested")
+    write_request_outputs(rows, requests, new_run_dir(spark, "segment_speeds_requested"), "segment_speeds", "output1")
+    return rows
 
 
 def segment_fastest_requested_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_fastest_requested(read_position_reports(spark, tables_dir), read_job_requests(spark, tables_dir))
+    """All requests' rows, also written to the paths that the requests name."""
+    requests = read_job_requests(spark, tables_dir)
+    rows = through_table(segment_fastest_requested(read_position_reports(spark, tables_dir), requests), "segment_fastest_requested")
+    write_request_outputs(rows, requests, new_run_dir(spark, "segment_fastest_requested"), "segment_speeds", "output2")
+    return rows
 
 
 # Reference SQL (DuckDB) over views job_requests and position_reports.

@@ -12,9 +12,6 @@ arrival of their first report; the highest average wins and the earliest row
 in that order wins ties.  The period row's expressway is that of the period's
 *first* hourly row, not the winner's: the period is labelled by where its
 traffic was first seen.
-
-Both outputs come from one hourly stage; ``segment_speed_outputs`` persists it
-once and feeds both.
 """
 
 from __future__ import annotations
@@ -25,6 +22,7 @@ from pyspark.sql import functions as F
 from laneflow.functions.arrival import arrival_key, with_arrival, idiv, window_index
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.lateness import drop_late
+from laneflow.sources.sinks import through_csv
 from laneflow.sources.tables import read_position_reports
 
 SEGMENT, HOUR_S, ROLLUP_S = 52, 3600, 36000
@@ -152,25 +150,14 @@ def segment_vehicle_speeds_backfill(reports: DataFrame, segment=SEGMENT, window_
     return stats.select("hour_start", "vid", "xway", "n_reports", idiv("spd_sum", F.col("n_reports")).alias("avg_speed"))
 
 
-def segment_speed_outputs(reports: DataFrame, segment=SEGMENT, window_s: int = HOUR_S,
-                          rollup_s: int = ROLLUP_S) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Both outputs over one persisted hourly stage.
-
-    Returns (hourly_rows, fastest_rows, hourly_stage); the caller unpersists
-    ``hourly_stage`` after writing.
-    """
-    hourly = hourly_segment_speeds(reports, segment, window_s).persist()
-    hourly_rows = hourly.select("vid", "xway", "avg_speed")
-    fastest = finish_periods(period_partials(hourly, window_s, rollup_s)).select("vid", "xway", "avg_speed")
-    return hourly_rows, fastest, hourly
-
-
 def segment_vehicle_speeds_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_vehicle_speeds(read_position_reports(spark, tables_dir))
+    """Hourly speeds written as CSV."""
+    return through_csv(segment_vehicle_speeds(read_position_reports(spark, tables_dir)), "segment_vehicle_speeds")
 
 
 def segment_fastest_vehicle_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_fastest_vehicle(read_position_reports(spark, tables_dir))
+    """Fastest vehicles written as CSV."""
+    return through_csv(segment_fastest_vehicle(read_position_reports(spark, tables_dir)), "segment_fastest_vehicle")
 
 
 def segment_vehicle_speeds_all_segments_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from laneflow.functions.arrival import with_arrival, window_index
 from laneflow.functions.formatting import format_id_list
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.lateness import drop_late
+from laneflow.sources.sinks import through_csv
 from laneflow.sources.tables import read_position_reports
 
 START_SEGMENT, END_SEGMENT, WINDOW_S, SPEED_LIMIT, EASTBOUND = 51, 53, 3600, 60, 0
@@ -139,7 +140,9 @@ def speeders_per_xway(reports: DataFrame, start_segment=START_SEGMENT, end_segme
 
 
 def speeding_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return speeding_report(read_position_reports(spark, tables_dir))
+    """The report written as one CSV file, by time."""
+    report = speeding_report(read_position_reports(spark, tables_dir))
+    return through_csv(report, "speeding_report", single_file=True, sort_by="first_time")
 
 
 def corridor_speeders_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from laneflow.functions.arrival import window_index
 from laneflow.operators.dedup import distinct_reports
 from laneflow.operators.lateness import attach_watermarks, unit_watermarks
-from laneflow.sources.sinks import write_table
+from laneflow.sources.sinks import through_table, write_table
 from laneflow.sources.tables import read_position_reports
 
 HOUR_S = 3600
@@ -171,7 +171,8 @@ def arrival_lag_by_batch(reports: DataFrame, window_s: int = HOUR_S) -> DataFram
 
 
 def dedup_position_reports_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup_position_reports(read_position_reports(spark, tables_dir))
+    """Clean reports written as a table."""
+    return through_table(dedup_position_reports(read_position_reports(spark, tables_dir)), "dedup_position_reports")
 
 
 def lane_counts_all_lanes_query(spark: SparkSession, tables_dir: str) -> DataFrame:

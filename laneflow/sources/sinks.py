@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from laneflow.session import new_run_dir
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, sort_by=None) -> None:
     """Write CSV lines without header, refusing to overwrite ``path``.
@@ -28,3 +30,17 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
         df = df.hint("rebalance", *keys)
     writer = df.write.mode("errorifexists")
     (writer.partitionBy(*keys) if keys else writer).parquet(path)
+
+
+def through_csv(df: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``df`` to a new CSV folder of the shared checkpoint folder, and read it back."""
+    path = f"{new_run_dir(df.sparkSession, name)}/output"
+    write_csv(df, path, **options)
+    return df.sparkSession.read.schema(df.schema).csv(path)
+
+
+def through_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table of the shared checkpoint folder, and read it back."""
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)

@@ -60,12 +60,14 @@ def test_request_outputs_and_cli(spark, scratch):
     os.makedirs(landed)
     with open(os.path.join(landed, "0000.csv"), "w") as fh:
         fh.write("10,1,70,0,4,0,52\n20,1,80,0,4,0,52\n")
-    out = os.path.join(scratch, "speeding")
-    flags = ["-input", landed, "-startSegment", "51", "-endSegment", "53", "-time", "3600", "-speed", "60", "-output", out]
+        fh.write("spoilt line\n")
+    out, aside = os.path.join(scratch, "speeding report"), os.path.join(scratch, "set aside")
+    flags = ["-input", landed, "-startSegment", "51", "-endSegment", "53", "-time", "3600", "-speed", "+60", "-quarantine", aside, "-output", out]
     assert cli.run(spark, "speeding_report", flags) == 0
     text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.startswith("part-"))
     assert text == "10,0,1,[ 1 ]\n"
-    assert cli.run(spark, "speeding_report", flags[:-4] + ["-speed", "60.5"]) == 2
+    assert [r.line for r in spark.read.parquet(aside).collect()] == ["spoilt line"]
+    assert cli.run(spark, "speeding_report", flags[:-6] + ["60.5"]) == 2
 
 
 def test_one_output_folder_per_distinct_path(spark, scratch):
