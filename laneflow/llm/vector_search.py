@@ -9,6 +9,8 @@ recall, so data without clear clusters cost more visits, not recall.
 
 Vectors and visiting queries meet leaf by leaf.  Leaves with many of either are
 cut into blocks, each block gives its own nearest vectors, and those are merged.
+A query's first leaves go first: what they hold is a bound that the vectors of
+all its other leaves must reach to be returned.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneflow.llm.sampling import hash_sample
+from laneflow.llm.storage import checkpointed
 from laneflow.llm.tables import read_table
 from laneflow.llm.vectors import as_matrix, usable_vectors
 
@@ -31,6 +34,8 @@ MIN_SAMPLE, SAMPLE_PER_LEAF = 4096, 32  # vectors that the tree is fitted on
 CALIBRATION_QUERIES = 256
 BLOCK_ROWS = 8192
 QUERIES_AT_ONCE = 256
+FIRST_SHARE = 8  # one in so many of a query's leaves is searched first
+SCORES = "query_id long, vec_id long, score double"
 
 
 def k_means(rows: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -52,17 +57,19 @@ class KMeansTree:
     def __init__(self, sample: np.ndarray, n_leaves: int):
         self.nodes: list[tuple[np.ndarray, list[int]] | int] = []  # centres and children, or a leaf's number
         self.n_leaves = 0
-        self._grow(sample, max(1, len(sample) // n_leaves))
+        self._grow(sample, n_leaves)
 
-    def _grow(self, rows: np.ndarray, leaf_rows: int) -> int:
+    def _grow(self, rows: np.ndarray, n_leaves: int) -> int:
+        """Adds a node for ``rows`` with about ``n_leaves`` leaves; larger clusters get more of them."""
         number = len(self.nodes)
         self.nodes.append(self.n_leaves)
-        centers = k_means(rows, BRANCHES) if len(rows) > leaf_rows else rows[:0]
+        centers = k_means(rows, min(BRANCHES, n_leaves)) if n_leaves > 1 else rows[:0]
         nearest = closest(rows, centers) if len(centers) else np.zeros(0)
         if len(np.unique(nearest)) < 2:
             self.n_leaves += 1
             return number
-        self.nodes[number] = (centers, [self._grow(rows[nearest == c], leaf_rows) for c in range(len(centers))])
+        parts = [rows[nearest == c] for c in range(len(centers))]
+        self.nodes[number] = (centers, [self._grow(part, round(n_leaves * len(part) / len(rows))) for part in parts])
         return number
 
     def file(self, rows: np.ndarray) -> np.ndarray:
@@ -104,26 +111,33 @@ def calibrate(tree: KMeansTree, sample: np.ndarray, k: int, recall: float) -> in
     return int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1 if len(needed) else tree.n_leaves
 
 
-def nearest_in_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
-    """The ``k`` largest inner products of each query; ties go to the smaller id.
+def nearest_in_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` largest inner products of each query that reach its ``least``; ties go to the smaller id.
 
     A matrix product finds the candidates.  Its last digits depend on a
     vector's place in the matrix, so candidates are scored again one by one:
     equal vectors then tie exactly.
     """
-    vectors = vectors.sort_values("vec_id")
     ids, rows = vectors["vec_id"].to_numpy(), as_matrix(vectors["embedding"])
-    wanted = as_matrix(queries["embedding"])
-    slack = 1e-12 * np.abs(rows).max() * rows.shape[1]
+    names, wanted, least = queries["query_id"].to_numpy(), as_matrix(queries["embedding"]), queries["least"].to_numpy()
+    slack = 1e-12 * np.abs(rows).max() * rows.shape[1] * np.abs(wanted).max(axis=1)
+    found = []
     for first in range(0, len(wanted), QUERIES_AT_ONCE):
-        products = wanted[first : first + QUERIES_AT_ONCE] @ rows.T
-        for name, query, product in zip(queries["query_id"].iloc[first:], wanted[first:], products, strict=False):
-            product[ids == name] = -np.inf
-            least = np.partition(product, -k)[-k] if len(product) > k else -np.inf
-            near = np.flatnonzero((product >= least - slack * np.abs(query).max()) & (product > -np.inf))
-            scores = (rows[near] * query).sum(axis=1)
-            best = np.argsort(-scores, kind="stable")[:k]
-            yield pd.DataFrame({"query_id": name, "vec_id": ids[near[best]], "score": scores[best]})
+        some = slice(first, first + QUERIES_AT_ONCE)
+        products = wanted[some] @ rows.T
+        products[names[some, None] == ids] = -np.inf
+        bound = least[some]
+        if len(rows) > k:
+            bound = np.maximum(bound, np.partition(products, -k, axis=1)[:, -k])
+        query, near = np.nonzero((products >= (bound - slack[some])[:, None]) & (products > -np.inf))
+        query += first
+        scores = (rows[near] * wanted[query]).sum(axis=1)
+        order = np.lexsort((ids[near], -scores, query))
+        query, near, scores = query[order], near[order], scores[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = (rank < k) & (scores >= least[query])
+        found.append(pd.DataFrame({"query_id": names[query[kept]], "vec_id": ids[near[kept]], "score": scores[kept]}))
+    return pd.concat(found)
 
 
 def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97) -> DataFrame:
@@ -139,9 +153,8 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, recall: f
     n = vectors.count()
     n_leaves = min(MAX_LEAVES, max(1, int(n**0.5 / 4)))
     sample = hash_sample(vectors, max(MIN_SAMPLE, SAMPLE_PER_LEAF * n_leaves), "vec_id").select("embedding").toPandas()
-    schema = "query_id long, vec_id long, score double"
     if not len(sample):
-        return table.sparkSession.createDataFrame([], schema).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
+        return table.sparkSession.createDataFrame([], SCORES).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
     sample = as_matrix(sample["embedding"])
     tree = KMeansTree(sample, n_leaves)
     n_visits = calibrate(tree, sample, k, recall)
@@ -169,12 +182,30 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, recall: f
 
     wanted = usable_vectors(queries).where("vec_id is not null").distinct()
     asked = wanted.mapInPandas(visits, "vec_id long, embedding array<double>, leaf array<int>")
-    asked = asked.select(F.col("vec_id").alias("query_id"), "embedding", F.explode("leaf").alias("leaf"))
-    asking = {r["leaf"]: r["count"] for r in asked.groupBy("leaf").count().collect()}
+    asked = checkpointed(asked.select(F.col("vec_id").alias("query_id"), "embedding", "leaf"))
+    n_first = -(-n_visits // FIRST_SHARE)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def best(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    opened = asked.withColumn("leaf", F.explode(F.slice("leaf", 1, n_first))).withColumn("least", F.lit(float("-inf")))
+    found = checkpointed(best(_met(opened, filed, held, tree.n_leaves, k)).drop("rank"))
+    least = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(float("-inf")).alias("least"))
+    others = asked.withColumn("leaf", F.explode(F.slice("leaf", n_first + 1, tree.n_leaves))).join(least, "query_id", "left")
+    others = others.fillna(float("-inf"), ["least"])
+    return best(found.union(_met(others, filed, held, tree.n_leaves, k))).select("query_id", "rank", "vec_id", "score")
+
+
+def _met(asked: DataFrame, filed: DataFrame, held: dict[int, int], n_leaves: int, k: int) -> DataFrame:
+    """What queries find in the leaves that they visit: query_id, vec_id, score.
+
+    Every block of a leaf's vectors meets every block of its queries.
+    """
+    asking = {r["leaf"]: r["count"] for r in asked.groupBy("leaf").count().collect()}  # one row a leaf
 
-    # Every block of a leaf's vectors meets every block of its queries.
     def blocks(counts: dict[int, int]) -> Column:
-        sizes = [-(-counts.get(leaf, 0) // BLOCK_ROWS) or 1 for leaf in range(tree.n_leaves)]
+        sizes = [-(-counts.get(leaf, 0) // BLOCK_ROWS) or 1 for leaf in range(n_leaves)]
         return F.element_at(F.lit(sizes), F.col("leaf") + 1)
 
     def dealt(rows: DataFrame, own: str, counts: dict, other: str, others: dict, name: str) -> DataFrame:
@@ -185,13 +216,11 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, recall: f
     right = dealt(filed, "v", held, "q", asking, "vec_id").groupBy("leaf", "q", "v")
 
     def search(some: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = list(nearest_in_block(some, rows, k)) if len(some) and len(rows) else []
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if some.empty or rows.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return nearest_in_block(some, rows, k)
 
-    found = left.cogroup(right).applyInPandas(search, schema)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return left.cogroup(right).applyInPandas(search, SCORES)
 
 
 def nearest_vectors_query(spark: SparkSession, folder: str) -> DataFrame:
