@@ -19,6 +19,7 @@ rows without a key are numbered -1, -2, ...
 from __future__ import annotations
 
 import io
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -51,7 +52,8 @@ def _encoder(path: str) -> tuple[TextEncoder, int]:
     width = 2 if library.get_vocab_size() <= 1 << 16 else 4
 
     def encode(part: str) -> bytes:
-        return np.array(library.encode(part, add_special_tokens=False).ids, f"<u{width}").tobytes()
+        ids = library.encode_batch_fast([part], add_special_tokens=False)[0].ids  # keeps no offsets, which take time
+        return struct.pack(f"<{len(ids)}{'H' if width == 2 else 'I'}", *ids)
 
     return TextEncoder(library, encode, encode), width
 
