@@ -70,14 +70,16 @@ class DomainModel:
 
 
 def fit_domains(labelled: DataFrame, targets: dict[str, float] | None = None) -> DomainModel | None:
-    """Learn from ``text`` and ``domain``.
+    """Learn from ``text`` and ``domain``, and ``doc_id`` if there is one.
 
     All rows count for the domains and their priors.  Words are learned from
     about ``ROWS_PER_DOMAIN`` rows of each domain, chosen by hash, so a rare
-    domain is known as well as a common one.  Rows without a domain are ignored.
+    domain is known as well as a common one.  With ``doc_id`` the choice tells
+    copies of a text apart.  Rows without a domain are ignored.
     Returns None where no row has one.  A target for an unknown domain is an error.
     """
-    named = labelled.select("text", F.col("domain").cast("string").alias("domain")).where("domain is not null")
+    key = F.col("doc_id") if "doc_id" in labelled.columns else F.lit(0)
+    named = labelled.select("text", F.col("domain").cast("string").alias("domain"), key.alias("key")).where("domain is not null")
     sizes = {r["domain"]: r["count"] for r in named.groupBy("domain").count().collect()}
     if unknown := sorted(set(targets or {}) - set(sizes)):
         raise ValueError(f"no labelled row has the target domains {unknown}")
@@ -85,7 +87,7 @@ def fit_domains(labelled: DataFrame, targets: dict[str, float] | None = None) ->
         return None
     limits = {d: HASHES * min(n, ROWS_PER_DOMAIN) // n for d, n in sizes.items()}
     limit = F.element_at(F.from_json(F.lit(json.dumps(limits)), "map<string,long>"), F.col("domain"))
-    sample = named.where(F.pmod(F.xxhash64("text", F.lit(0)), F.lit(HASHES)) < limit)
+    sample = named.where(F.pmod(F.xxhash64("text", "key"), F.lit(HASHES)) < limit)
     sample = sample.select("domain", word_buckets(F.col("text")).alias("buckets"))
     counts = sample.select("domain", F.explode("buckets").alias("b")).groupBy("domain", "b").count().collect()
     domains = sorted(sizes)
@@ -165,7 +167,13 @@ def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, flo
     return members.select("doc", F.explode(F.array_repeat(F.lit(0), copies))).select("doc.*")
 
 
+def language_rates(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """``mixing_rates`` by ``lang``; weights of languages without documents are left out."""
+    present = {r["lang"] for r in docs.where(F.col("lang").isin(*weights)).select("lang").distinct().collect()}
+    labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
+    return mixing_rates(docs, labelled, {lang: weight for lang, weight in weights.items() if lang in present})
+
+
 def mixing_rates_query(spark: SparkSession, folder: str) -> DataFrame:
     """Rates that bring the languages of the documents to ``LANGUAGE_WEIGHTS``."""
-    docs = read_table(spark, folder, "documents")
-    return mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
+    return language_rates(read_table(spark, folder, "documents"), LANGUAGE_WEIGHTS)

@@ -115,3 +115,15 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark):
             docs = result
     encoded = corpus_pipeline.run(spark, folder)
     assert 0.7 * table.count() < encoded.select("doc_id").distinct().count() < table.count()
+
+
+def test_language_rates_of_odd_tables(spark):
+    """No rows, one language only, and a language that consists of copies."""
+    schema, weights = "doc_id long, text string, lang string, rate int", {"en": 0.5, "de": 0.5}
+    assert mixing.language_rates(spark.createDataFrame([], schema), weights).collect() == []
+    texts = [None, "", "the same words " * 40_000, "the same words", "the same words"]
+    one = mixing.language_rates(spark.createDataFrame([(i, t, "en", 1) for i, t in enumerate(texts)], schema), weights).collect()
+    assert len(one) == 5 and all(abs(r.rate - 1) < 0.02 for r in one)
+    copies = [(i, "immer derselbe Satz", "de", 1) for i in range(20_000)]
+    model = mixing.fit_domains(spark.createDataFrame(copies, schema).withColumnRenamed("lang", "domain"))
+    assert len(set(model.log_chances[0])) > 1  # its words were learned
