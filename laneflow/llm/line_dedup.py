@@ -7,8 +7,8 @@ between them: one for every ``CHARS_PER_EDIT`` characters, up to ``MOST_EDITS``.
 
 Near copies come from a segment-partition join.  Of ``edits + 1`` segments of a
 line the edits must leave one untouched, so a similar line holds that segment at
-nearly the same place.  An index has the segments of every line; lines of the
-same length or slightly longer probe it with the substrings that can match.
+nearly the same place.  There is one index for each narrow range of lengths; a
+line enters, and probes, those of its own length and slightly shorter lines.
 Only hashes are shuffled for that, packed into blocks.  Lines that share one
 then meet and are verified by banded bit-parallel edit distance.
 """
@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType
 
 from laneflow.llm.edit_distance import within_edits
 from laneflow.llm.storage import checkpointed
-from laneflow.llm.tables import read_table
+from laneflow.llm.tables import bound_text_batches, read_table
 from laneflow.operators.joins import bounded_side, join_small
 from laneflow.session import new_run_dir
 
@@ -35,9 +35,12 @@ CHARS_PER_EDIT = 30
 MOST_EDITS = 7
 BLOCK_ROWS = 512
 PAIRS_AT_ONCE = 1 << 16
-CHARS_AT_ONCE = 1 << 20
-LINES_PER_TASK = 50_000  # with up to 48 keys each
+CHARS_AT_ONCE = 1 << 18
+LINES_PER_TASK = 50_000  # with about 20 keys each
 FEW = 8
+CLASS_CHARS = 32  # lines whose lengths differ by more than that rarely share an index
+# Places in a segment, by how far it can have moved: any distance up to that lies between two of them.
+MARKS = ((0,), (0, 1), (0, 1, 2), (0, 1, 3))
 
 ENTRY = np.dtype([("key", np.uint64), ("line_id", np.int64)])
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -56,8 +59,11 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 def length_classes(min_edits: int, min_chars: int) -> list[tuple[int, int, int]]:
     """Least length, end and allowed edits of each class of lines that are cut alike."""
-    steps = [CHARS_PER_EDIT * k for k in range(1, MOST_EDITS)] + [CHARS_PER_EDIT * MOST_EDITS << k for k in range(24)]
-    starts = [min_chars] + [s for s in steps if s > min_chars]
+    starts = [min_chars, *(s for s in range(CHARS_PER_EDIT, CHARS_PER_EDIT * MOST_EDITS, CHARS_PER_EDIT) if s > min_chars)]
+    following = max(CHARS_PER_EDIT * MOST_EDITS, min_chars + 1)
+    while following < 1 << 31:
+        starts.append(following)
+        following += max(CLASS_CHARS, following // CLASS_CHARS)
     return [(a, b, max(min_edits, min(MOST_EDITS, a // CHARS_PER_EDIT))) for a, b in zip(starts, [*starts[1:], 1 << 31])]
 
 
@@ -66,13 +72,25 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * ODD
 
 
+def _windows(width: int, edits: int) -> np.ndarray:
+    """Columns: segment, whether it is counted from the end, distance from that end, and size of each hashed substring."""
+    halves = [(False, edits // 2 + 1), (True, edits - edits // 2)]
+    return np.array([(2 * i + from_end, from_end, i * width + mark, max(width - i, 0))
+                     for from_end, segments in halves for i in range(segments) for mark in MARKS[i]], np.int64).T
+
+
 def segment_keys(lines: list[str], classes: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes under which lines are indexed (odd) or probe the index (even), and the number of each one's line.
+    """Hashes that near lines have in common, and the number of each one's line.
 
-    A line probes for lines of its own length and up to the allowed edits
-    shorter.  With that many edits there is a segment ``i`` that has just ``i``
-    of them to its left; so far it can have moved to the right, and to the left
-    no further than the edits on its right make up for.
+    A line has keys for its own class of lengths and for the one before, if it
+    is so little longer that it may be near a line of that class.
+
+    One half of the segments is counted from the start of a line and one from
+    its end.  One of the halves has fewer edits than segments.  There some
+    segment ``i``, counted from outside, is untouched and has just ``i`` edits
+    outside of it, so it has moved by ``i`` places at most.  Each line gives
+    substrings at a few places of the segment, shorter by ``i``; for any such
+    move two of them are the same characters.
     """
     sizes = np.array([len(line) for line in lines], np.int64)
     begins = np.cumsum(sizes) - sizes
@@ -83,43 +101,39 @@ def segment_keys(lines: list[str], classes: list[tuple[int, int, int]]) -> tuple
     sums = np.append(np.uint64(0), np.cumsum(_mixed(codes + np.uint64(1)) * np.cumprod(powers)[:-1], dtype=np.uint64))
     powers[1:] = pow(BASE, -1, 1 << 64)
     back = np.cumprod(powers)
+    order = np.argsort(sizes, kind="stable")
+    firsts = np.searchsorted(sizes[order], [first for first, _, _ in classes])
+    lasts = np.searchsorted(sizes[order], [end + edits for _, end, edits in classes])
     keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for first, end, edits in classes:
-        chosen = np.flatnonzero((sizes >= first) & (sizes < end + edits))
-        if not len(chosen):
-            continue
-        width = first // (edits + 1)
-        i, shift = np.array([(i, s) for i in range(edits + 1) for s in range(-min(i, edits - i), i + 1)]).T
-        places = np.maximum(i * width + shift, 0)
-        line, probe = np.nonzero(places + width <= sizes[chosen][:, None])
-        line = chosen[line]
-        at = begins[line] + places[probe]
-        hashes = _mixed((sums[at + width] - sums[at]) * back[at] + (i[probe] + 8 * first).astype(np.uint64) * ODD)
-        indexed = (shift[probe] == 0) & (sizes[line] < end)
-        keys.append(hashes & ~np.uint64(1) | indexed.astype(np.uint64))
-        owners.append(line)
+    for k in np.flatnonzero(firsts < lasts):
+        first, _, edits = classes[k]
+        chosen = order[firsts[k] : lasts[k], None]
+        segment, from_end, distance, size = _windows(first // (edits + 1), edits)
+        at = begins[chosen] + np.where(from_end, sizes[chosen] - distance - size, distance)
+        at = np.clip(at, 0, len(codes) - size)  # substrings of no characters may lie outside
+        hashes = _mixed((sums[at + size] - sums[at]) * back[at] + (segment + 16 * first).astype(np.uint64) * ODD)
+        keys.append(hashes.ravel())
+        owners.append(np.repeat(chosen, len(size)))
     return np.concatenate(keys), np.concatenate(owners)
 
 
 def _groups(entries: np.ndarray) -> pd.DataFrame:
-    """Lines that share a key which one of them is indexed under; equal groups get equal names."""
+    """Lines that share a key; equal groups get equal names."""
+    def differs(column: str) -> np.ndarray:
+        return np.concatenate([[True], entries[column][1:] != entries[column][:-1], [True]])
+
     entries = entries[np.argsort(entries["key"])]
-    key = entries["key"] | np.uint64(1)
-    same = key[1:] == key[:-1]
-    entries = entries[np.append(same, False) | np.append(False, same)[: len(entries)]] if len(entries) > 1 else entries[:0]
-    key = entries["key"] | np.uint64(1)
-    # By key and line, indexed first, so that the first entry of each line tells.
-    entries = entries[np.lexsort((~entries["key"] & np.uint64(1), entries["line_id"], key))]
-    key = entries["key"] | np.uint64(1)
-    once = np.append(True, (key[1:] != key[:-1]) | (entries["line_id"][1:] != entries["line_id"][:-1]))[: len(entries)]
-    entries, key = entries[once], key[once]
+    new = differs("key") if len(entries) else np.ones(1, bool)
+    entries = entries[~(new[1:] & new[:-1])] if len(entries) else entries  # most keys belong to one line
+    entries = entries[np.lexsort((entries["line_id"], entries["key"]))]
+    if len(entries):
+        entries = entries[(differs("key") | differs("line_id"))[:-1]]
     if not len(entries):
         return pd.DataFrame({"key": np.zeros(0, np.int64), "line_id": np.zeros(0, np.int64)})
-    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    counts = np.diff(np.append(starts, len(key)))
-    names = np.add.reduceat(_mixed(entries["line_id"].astype(np.uint64)), starts)
-    useful = (counts > 1) & (np.maximum.reduceat(entries["key"] & np.uint64(1), starts) > 0)
-    kept = np.repeat(useful, counts)
+    starts = np.flatnonzero(differs("key"))
+    counts = np.diff(starts)
+    names = np.add.reduceat(_mixed(entries["line_id"].astype(np.uint64)), starts[:-1])
+    kept = np.repeat(counts > 1, counts)
     return pd.DataFrame({"key": np.repeat(names, counts)[kept].astype(np.int64), "line_id": entries["line_id"][kept]})
 
 
@@ -236,9 +250,11 @@ def repeated_lines(docs: DataFrame, min_edits: int, min_chars: int) -> DataFrame
     path = new_run_dir(spark, "lines")
     lines.drop("line").write.parquet(path)  # a tenth of the text, read twice
     places = spark.read.parquet(path)
-    copies = places.groupBy("line_id", "length").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = near_copies(lines.where(F.col("length") >= min_chars), places.count(), min_edits, min_chars).withColumn("near", F.lit(True))
-    rules = copies.drop("n").join(near, ["line_id", "length"], "full")
+    copies = places.groupBy("line_id", "length").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    copies, _ = bounded_side(copies)
+    firsts = lines.where(F.col("length") >= min_chars).join(copies, ["line_id", "length"], "left").where("kept is null or place = kept").drop("kept")
+    near = near_copies(firsts, places.count(), min_edits, min_chars).withColumn("near", F.lit(True))
+    rules = copies.join(near, ["line_id", "length"], "full")
     found = join_small(places, rules, ["line_id", "length"]).where("near or place <> kept")
     return found.groupBy("place.doc_key").agg(F.collect_set("place.line_no").alias("dropped"))
 
@@ -262,6 +278,7 @@ def drop_repeated_lines(docs: DataFrame, min_edits: int = 1, min_chars: int = MI
     equal in ``doc_id`` and ``text`` count as one document and keep the same
     lines, but a line repeated inside a document stays only once.
     """
+    bound_text_batches()
     repeated, _ = bounded_side(repeated_lines(docs, min_edits, min_chars))
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key")).join(repeated, "doc_key", "left")
     changed = _without(F.when(F.col("dropped").isNotNull(), F.col("doc.text")), F.col("dropped"))

@@ -108,6 +108,19 @@ def test_repeated_lines_match_brute_force(spark):
         assert {r.doc.doc_id: r.text for r in found} == wanted
 
 
+def test_near_lines_share_a_key():
+    rng = random.Random(4)
+    classes = line_dedup.length_classes(1, 8)
+    limits = {length: edits for first, end, edits in classes if first < 2000 for length in range(first, min(end, 2000))}
+    for _ in range(1500):
+        line = "".join(rng.choices("ab ", k=rng.choice([8, 30, 59, 61, 95, 130, 155, 190, 215, 245, 700])))
+        other = _edited(rng, line, rng.randint(1, limits[len(line)]))
+        if len(other) < 8 or not within_edits([line], [other], limits[min(len(line), len(other))])[0]:
+            continue
+        keys, owners = line_dedup.segment_keys([line, other], classes)
+        assert set(keys[owners == 0].tolist()) & set(keys[owners == 1].tolist())
+
+
 def test_longer_lines_may_differ_by_more_edits(spark):
     rng = random.Random(2)
     lines, wanted = [], []
