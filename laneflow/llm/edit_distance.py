@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-CELLS_AT_ONCE = 1 << 22
+CELLS_AT_ONCE = 1 << 21
 STEPS_PER_PAIR = 12  # character steps of the banded search that take as long as one pair by jumps
 
 
