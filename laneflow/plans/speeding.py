@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from laneflow.functions.arrival import with_arrival, window_index
 from laneflow.functions.formatting import format_id_list
 from laneflow.operators.dedup import distinct_reports
-from laneflow.operators.lateness import drop_late
+from laneflow.operators.lateness import drop_late, is_late, with_watermark
 from laneflow.sources.sinks import through_csv
 from laneflow.sources.tables import read_position_reports
 
@@ -125,6 +125,29 @@ def speeding_report_backfill(reports: DataFrame, start_segment=START_SEGMENT, en
     )
 
 
+def speeding_corrections(reports: DataFrame, start_segment=START_SEGMENT, end_segment=END_SEGMENT,
+                         window_s: int = WINDOW_S, speed_limit: int = SPEED_LIMIT,
+                         direction: int = EASTBOUND) -> DataFrame:
+    """Vehicles that ``speeding_report`` lists or misses only because it drops late reports.
+
+    ``change`` says what mends the list of the window: ``add`` or ``remove``.
+    ``reported_avg`` is the average without late reports (null if all are
+    late), ``full_avg`` that of all reports.
+    """
+    kept = corridor_reports(reports, start_segment, end_segment, direction)
+    marked = distinct_reports(with_watermark(kept, ["batch_id"], ["batch_id"]).withColumn("late", is_late(window_s)))
+    sums = marked.groupBy((window_index("time", window_s) * window_s).alias("window_start"), "vid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("spd").alias("spd_sum"),
+        F.count_if("late").alias("n_late"), F.sum(F.when(~F.col("late"), F.col("spd"))).alias("timely_sum"),
+    ).withColumn("n_timely", F.col("n") - F.col("n_late"))
+    listed = F.coalesce(F.col("timely_sum") > speed_limit * F.col("n_timely"), F.lit(False))
+    speeds = F.col("spd_sum") > speed_limit * F.col("n")
+    return sums.where(listed != speeds).select(
+        "window_start", "vid", F.when(speeds, "add").otherwise("remove").alias("change"),
+        F.try_divide("timely_sum", "n_timely").alias("reported_avg"), (F.col("spd_sum") / F.col("n")).alias("full_avg"), "n_late",
+    )
+
+
 def speeders_per_xway(reports: DataFrame, start_segment=START_SEGMENT, end_segment=END_SEGMENT,
                       window_s: int = WINDOW_S, speed_limit: int = SPEED_LIMIT,
                       direction: int = EASTBOUND) -> DataFrame:
@@ -153,6 +176,10 @@ def speeding_report_backfill_query(spark: SparkSession, tables_dir: str) -> Data
     return speeding_report_backfill(read_position_reports(spark, tables_dir))
 
 
+def speeding_corrections_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return speeding_corrections(read_position_reports(spark, tables_dir))
+
+
 def speeders_per_xway_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speeders_per_xway(read_position_reports(spark, tables_dir))
 
@@ -164,10 +191,10 @@ marks AS (
   SELECT batch_id, max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
   FROM (SELECT batch_id, max("time") AS bmax FROM r GROUP BY batch_id)
 ),
-live AS (
-  SELECT r.* FROM r JOIN marks USING (batch_id)
-  WHERE marks.wm IS NULL OR marks.wm < 3600 * ("time" // 3600 + 1)
+marked AS (
+  SELECT r.*, coalesce(marks.wm >= 3600 * ("time" // 3600 + 1), false) AS late FROM r JOIN marks USING (batch_id)
 ),
+live AS (SELECT * FROM marked WHERE NOT late),
 v AS (
   SELECT "time" // 3600 AS w, vid, count(*) AS n_reports, sum(spd) AS spd_sum,
          arg_min("time", (batch_id, report_seq)) AS first_time,
@@ -200,6 +227,16 @@ SELECT window_start, min(min_time) AS first_time, count(*) AS n_vehicles, list(v
 FROM v GROUP BY window_start
 """
 
+SPEEDING_CORRECTIONS_SQL = _CORRIDOR_SQL + """,
+means AS (
+  SELECT 3600 * ("time" // 3600) AS window_start, vid, avg(spd) FILTER (WHERE NOT late) AS reported_avg,
+         avg(spd) AS full_avg, count(*) FILTER (WHERE late) AS n_late
+  FROM marked GROUP BY 1, 2
+)
+SELECT window_start, vid, CASE WHEN full_avg > 60 THEN 'add' ELSE 'remove' END AS change, reported_avg, full_avg, n_late
+FROM means WHERE (full_avg > 60) <> coalesce(reported_avg > 60, false)
+"""
+
 SPEEDERS_PER_XWAY_SQL = """
 WITH v AS (
   SELECT 3600 * ("time" // 3600) AS hour_start, xway, vid

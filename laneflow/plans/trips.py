@@ -72,6 +72,46 @@ def average_distance(reports: DataFrame, direction: int = 0, max_gap_s: int = MA
     ).agg(F.count(F.lit(1)).alias("n_trips"), F.avg("distance_ft").alias("avg_distance_ft"))
 
 
+def _too_fast(before, after):
+    """Whether a car would have to go above 100 miles an hour from one (time, pos) to the next."""
+    return MAX_FEET_SECONDS * F.abs(after["pos"] - before["pos"]) > MAX_FEET * (after["time"] - before["time"])
+
+
+def origin_destination_trips(reports: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
+    """Number and mean duration of trips from one segment to another.
+
+    Trips of one report say nothing about a journey.  A trip with a step that no
+    car can make comes from an id that several cars share.  Both are left out.
+    Steps are checked within each slot first, then from slot to slot.
+    """
+    car = ["vid", "xway", "dir"]
+    kept = distinct_reports(reports.select("report_seq", "time", *car, "seg", "pos"))
+    keyed = kept.withColumn("slot", windows_passed("time", max_gap_s)).withColumn("place", arrival_key("time", "report_seq"))
+    keyed = keyed.withColumn("at", F.when(F.col("pos").isNotNull(), F.struct("time", "pos")))
+    in_slot = Window.partitionBy(*car, "slot").orderBy("time", "report_seq").rowsBetween(Window.unboundedPreceding, -1)
+    placed = F.when(F.col("pos").isNotNull(), F.col("place"))
+    pieces = keyed.withColumn("before", F.last("at", ignorenulls=True).over(in_slot)).groupBy(*car, "slot").agg(
+        F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count(F.lit(1)).alias("n_reports"),
+        F.min_by("seg", "place").alias("start_seg"), F.max_by("seg", "place").alias("end_seg"),
+        F.min_by("at", placed).alias("first_at"), F.max_by("at", placed).alias("last_at"),
+        F.max(_too_fast(F.col("before"), F.col("at"))).alias("too_fast"),
+    )
+    ordered = Window.partitionBy(*car).orderBy("slot")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    silence = F.col("start_time") - F.lag("end_time").over(ordered)
+    numbered = pieces.withColumn("starts", F.when(silence > max_gap_s, 1).otherwise(0)).withColumn("trip", F.sum("starts").over(ordered))
+    last_at = F.when(F.col("last_at").isNotNull(), F.struct("trip", "last_at.time", "last_at.pos"))
+    stepped = numbered.withColumn("before", F.last(last_at, ignorenulls=True).over(earlier))
+    step = (F.col("before.trip") == F.col("trip")) & _too_fast(F.col("before"), F.col("first_at"))
+    trips = stepped.withColumn("step", step).groupBy(*car, "trip").agg(
+        (F.max("end_time") - F.min("start_time")).alias("duration_s"), F.sum("n_reports").alias("n_reports"),
+        F.min_by("start_seg", "slot").alias("start_seg"), F.max_by("end_seg", "slot").alias("end_seg"),
+        F.coalesce(F.greatest(F.max("too_fast"), F.max("step")), F.lit(False)).alias("too_fast"),
+    )
+    return trips.where("n_reports > 1 and not too_fast").groupBy("xway", "dir", "start_seg", "end_seg").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.avg("duration_s").alias("avg_duration_s"))
+
+
 def vehicle_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips written as a table, and read back from it."""
     path = f"{new_run_dir(spark, 'vehicle_trips')}/trips"
@@ -79,6 +119,10 @@ def vehicle_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def origin_destination_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return origin_destination_trips(read_position_reports(spark, tables_dir))
+
+
 def eastbound_average_distance_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return average_distance(read_position_reports(spark, tables_dir))
 
@@ -107,3 +151,18 @@ SELECT 3600 * (start_time // 3600) AS hour_start, count(*) AS n_trips, avg(dista
 FROM trips WHERE dir = 0 AND n_placed >= 2 AND 3 * distance_ft <= 440 * (end_time - start_time)
 GROUP BY 1
 """
+
+ORIGIN_DESTINATION_SQL = _TRIPS_SQL + """,
+steps AS (
+  SELECT vid, xway, dir, trip, 3 * abs(pos - lag(pos) OVER o) > 440 * ("time" - lag("time") OVER o) AS too_fast
+  FROM t WHERE pos IS NOT NULL WINDOW o AS (PARTITION BY vid, xway, dir, trip ORDER BY "time", report_seq)
+),
+routes AS (
+  SELECT vid, xway, dir, trip, arg_min(seg, ("time", report_seq)) AS start_seg, arg_max(seg, ("time", report_seq)) AS end_seg,
+         max("time") - min("time") AS duration_s
+  FROM t GROUP BY vid, xway, dir, trip HAVING count(*) > 1
+)
+SELECT xway, dir, start_seg, end_seg, count(*) AS n_trips, avg(duration_s) AS avg_duration_s
+FROM routes ANTI JOIN (SELECT * FROM steps WHERE too_fast) USING (vid, xway, dir, trip)
+GROUP BY ALL
+"""

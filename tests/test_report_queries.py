@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from laneflow.plans import exit_lanes, segment_speeds, speeding, traffic
+from laneflow.plans import exit_lanes, report_table, segment_speeds, speeding, traffic
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -15,6 +15,8 @@ CASES = {
     "speeding_report": (speeding.speeding_report_query, speeding.SPEEDING_REPORT_SQL),
     "corridor_speeders": (speeding.corridor_speeders_query, speeding.CORRIDOR_SPEEDERS_SQL),
     "speeding_report_backfill": (speeding.speeding_report_backfill_query, speeding.SPEEDING_REPORT_BACKFILL_SQL),
+    "segment_report_table": (report_table.segment_report_table_query, report_table.SEGMENT_CONTENTS_SQL),
+    "speeding_corrections": (speeding.speeding_corrections_query, speeding.SPEEDING_CORRECTIONS_SQL),
     "speeders_per_xway": (speeding.speeders_per_xway_query, speeding.SPEEDERS_PER_XWAY_SQL),
     "segment_vehicle_speeds": (segment_speeds.segment_vehicle_speeds_query, segment_speeds.SEGMENT_VEHICLE_SPEEDS_SQL),
     "segment_fastest_vehicle": (segment_speeds.segment_fastest_vehicle_query, segment_speeds.SEGMENT_FASTEST_VEHICLE_SQL),

@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 CASES = {
     "vehicle_trips": (trips.vehicle_trips_query, trips.VEHICLE_TRIPS_SQL),
     "eastbound_average_distance": (trips.eastbound_average_distance_query, trips.EASTBOUND_AVERAGE_DISTANCE_SQL),
+    "origin_destination_trips": (trips.origin_destination_trips_query, trips.ORIGIN_DESTINATION_SQL),
     "traffic_jams": (jams.traffic_jams_query, jams.TRAFFIC_JAMS_SQL),
 }
 
@@ -46,6 +47,13 @@ def test_trips_faster_than_any_car_do_not_count(spark):
     assert [tuple(r) for r in trips.average_distance(_reports(spark, rows)).collect()] == [(0, 1, 440.0)]
 
 
+def test_journeys_leave_out_single_reports_and_impossible_steps(spark):
+    rows = [(0, 1, 50, 1, 0), (100, 1, 50, 2, None), (200, 1, 50, 3, 9000), (0, 2, 50, 1, 0), (50, 2, 50, 3, 7400),
+            (0, 3, 50, 1, 0), (119, 3, 50, 2, None), (130, 3, 50, 3, 19100), (0, 4, 50, 1, 5), (400, 4, 50, 3, 90000), (410, 4, 50, 3, 90010)]
+    found = sorted(tuple(r) for r in trips.origin_destination_trips(_reports(spark, rows)).collect())
+    assert found == [(0, 0, 1, 3, 1, 200.0), (0, 0, 3, 3, 1, 10.0)]
+
+
 def test_jam_ends_with_an_interval_without_reports_or_at_the_limit(spark):
     rows = [(0, 1, 10, 5, 0), (299, 2, 20, 5, 0), (300, 1, 39, 5, 0), (600, 1, 40, 5, 0), (900, 1, 0, 5, 0), (1500, 1, 0, 5, 0)]
     found = sorted(tuple(r)[3:] for r in jams.traffic_jams(_reports(spark, rows)).collect())
@@ -56,4 +64,5 @@ def test_empty_table(spark):
     none = _reports(spark, [])
     assert not trips.vehicle_trips(none).collect()
     assert not trips.average_distance(none).collect()
+    assert not trips.origin_destination_trips(none).collect()
     assert not jams.traffic_jams(none).collect()
