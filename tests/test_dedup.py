@@ -8,6 +8,7 @@ from laneflow.plans import steps, traffic
 from laneflow.sources.tables import POSITION_REPORTS_SCHEMA
 
 QUERIES = [
+    traffic.dedup_position_reports,
     steps.job_fields,
 ]
 
