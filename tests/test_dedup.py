@@ -9,6 +9,7 @@ from laneflow.sources.tables import POSITION_REPORTS_SCHEMA
 
 QUERIES = [
     traffic.dedup_position_reports,
+    steps.with_event_time,
     steps.job_fields,
 ]
 
