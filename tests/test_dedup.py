@@ -11,6 +11,7 @@ QUERIES = [
     traffic.dedup_position_reports,
     steps.with_event_time,
     steps.job_fields,
+    traffic.impossible_report_rates,
 ]
 
 
