@@ -12,6 +12,7 @@ QUERIES = [
     steps.with_event_time,
     steps.job_fields,
     traffic.impossible_report_rates,
+    traffic.segment_speed_quantiles_approx,
 ]
 
 
