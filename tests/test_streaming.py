@@ -196,6 +196,23 @@ def test_live_counts_keep_reports_whose_hour_is_open(spark, scratch):
     assert _rows(spark.read.schema(streams.EXIT_LANE_SCHEMA).csv(f"{scratch}/out")) == [(1000, 0, 4, 4)]
 
 
+def test_live_state_has_a_few_partitions_a_core(spark, scratch):
+    from laneflow.streaming.live import exit_lane_counts_live, start_csv
+
+    most = 2 * spark.sparkContext.defaultParallelism
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    _stage(spark, spark.createDataFrame([(1, 1, 10, 1, 50, 0, 4, 0, 52, None)], COLS), f"{scratch}/landed", 0, 99, 0)
+    live = exit_lane_counts_live(streams.report_stream(spark, f"{scratch}/landed/*/*.parquet"))
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(most + 5))
+        query = start_csv(live, f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 5)
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    assert {s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]} == {most}
+
+
 def test_live_counts_never_below_the_exact_rule(spark, scratch):
     from laneflow.streaming.live import exit_lane_counts_live, start_csv
 
