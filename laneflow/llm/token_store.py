@@ -50,12 +50,18 @@ def _encoder(path: str) -> tuple[TextEncoder, int]:
     library.no_truncation()
     library.no_padding()
     width = 2 if library.get_vocab_size() <= 1 << 16 else 4
+    model = library.model
 
-    def encode(part: str) -> bytes:
-        ids = library.encode_batch_fast([part], add_special_tokens=False)[0].ids  # keeps no offsets, which take time
+    def pack(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if width == 2 else 'I'}", *ids)
 
-    return TextEncoder(library, encode, encode), width
+    def encode_word(word: str) -> bytes:
+        return pack([token.id for token in model.tokenize(word)])  # a plain word needs no normalizing or splitting
+
+    def encode_chunk(chunk: str) -> bytes:
+        return pack(library.encode_batch_fast([chunk], add_special_tokens=False)[0].ids)  # keeps no offsets, which take time
+
+    return TextEncoder(library, encode_word, encode_chunk), width
 
 
 def _shard(number: int, width: int, ids: list[bytes], keys: list, copies: list[int]) -> bytes:

@@ -38,6 +38,14 @@ def test_round_trip_matches_the_library(spark):
         assert found[i] == (len(ids), *(hashlib.sha256(p.encode()).hexdigest() for p in parts)), text
 
 
+def test_plain_lines_are_cut_straight_into_words(monkeypatch):
+    """Accents and capitals included: the tokenizer's slower whole path is not needed."""
+    library, (encoder, _) = Tokenizer.from_file(FILE), token_store._encoder(FILE)
+    monkeypatch.setattr(encoder, "_encode_chunk", None)
+    text = "Été à Köln, 42 Straßen.\nThe end"
+    assert np.frombuffer(encoder.encode(text), "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_decoder_skips_unknown_ids_and_keeps_nulls(spark):
     rows = spark.createDataFrame([(0, [0, -5, 10**8, 1]), (1, []), (2, None)], "i int, ids array<int>")
     found = rows.select("i", bpe.decode_column(F.col("ids"), FILE).alias("text")).collect()
