@@ -34,7 +34,7 @@ from laneflow.llm.storage import checkpointed
 from laneflow.llm.tables import bound_text_batches, read_table, tokenizer_file
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-ODD_BLANKS = re.compile(r"\A\s|\s\s|\s\Z")
+OTHER_BLANK = re.compile(r" (?:(?<!\S )|(?!\S))")  # at which CUT does not match
 BLOCK_WORDS = 500  # encoded at once
 SLICE_WORDS = 10_000  # aligned at once, to bound a worker's memory
 SLICE_DOCS = 250  # whose links are counted at once
@@ -102,19 +102,21 @@ class Vocabulary:
         same[np.repeat(np.flatnonzero(same), lengths)[found != text[places]]] = False
         return same
 
-    def encode(self, blocks: list[list[str]], encode: Callable[[list[str]], list[list[int]]]) -> Tokens:
+    def encode(self, blocks: list[list[str]], n_bytes: np.ndarray, encode: Callable[[list[str]], list[list[int]]]) -> Tokens:
         """Tokens of each word of all blocks; a block is encoded as one text.
 
         Where its tokens don't add up to its words, they are encoded one by one.
+        ``n_bytes`` has the size of each word with a blank.
         """
-        all_ids, sizes = [], [[0]]
+        all_ids, sizes, first = [], [[0]], 0
         for block in blocks:
-            ids = encode([" ".join(block)])[0]
+            ids = np.array(encode([" ".join(block)])[0], np.int64)
             upto = np.cumsum(self.sizes[ids])
-            ends = np.cumsum([1 + len(word.encode()) for word in block])
+            ends = np.cumsum(n_bytes[first : first + len(block)])
+            first += len(block)
             places = np.searchsorted(upto, ends)
             if upto[-1] == ends[-1] and (upto[places] == ends).all():
-                all_ids.append(np.array(ids))
+                all_ids.append(ids)
                 sizes.append(np.diff(places + 1, prepend=0))
             else:
                 words = encode(block)
@@ -123,6 +125,18 @@ class Vocabulary:
         return Tokens(np.concatenate([np.zeros(0, np.int64), *all_ids]), np.cumsum(np.concatenate(sizes)))
 
 
+def split_words(text: str) -> list[str]:
+    """The text cut at single blanks between words."""
+    return CUT.split(text) if OTHER_BLANK.search(text) else text.split(" ")
+
+
+def word_blocks(words: list[str]) -> list[list[str]]:
+    """Runs of words to encode at once; a word that starts or ends with white space stands alone."""
+    alone = [i for i, word in enumerate(words) if word != word.strip()]
+    edges = [0, *(edge for i in alone for edge in (i, i + 1)), len(words)]
+    return [words[i : min(i + BLOCK_WORDS, end)] for start, end in itertools.pairwise(edges) for i in range(start, end, BLOCK_WORDS)]
+
+
 class Aligner:
     """Both tokenizers with the bytes of all their tokens."""
 
@@ -142,14 +156,10 @@ class Aligner:
         self.written = pa.array([f"{i}{mark}" for i in range(max(len(names), len(pieces))) for mark in ",|;"])
 
     def align(self, words: pa.Array) -> Words:
-        blocks: list[list[str]] = []
-        for word in words.to_pylist():
-            if not blocks or len(blocks[-1]) == BLOCK_WORDS or blocks[-1][-1] != blocks[-1][-1].strip() or word != word.strip():
-                blocks.append([])  # a word that starts or ends with white space stands alone
-            blocks[-1].append(word)
-        a = self.bytes_a.encode(blocks, lambda texts: [
+        blocks, n_bytes = word_blocks(words.to_pylist()), pc.binary_length(words).to_numpy().astype(np.int64) + 1
+        a = self.bytes_a.encode(blocks, n_bytes, lambda texts: [
             found.ids for found in self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)])
-        b = self.bytes_b.encode(blocks, lambda texts: self.b.encode(texts, num_threads=1))
+        b = self.bytes_b.encode(blocks, n_bytes, lambda texts: self.b.encode(texts, num_threads=1))
         spaced = pc.binary_join_element_wise("", words, " ")
         whole = self.bytes_a.spells(a, spaced) & self.bytes_b.spells(b, spaced)
         a, b = a.only(whole), b.only(whole)
@@ -186,7 +196,7 @@ class Batch:
     """Some documents as numbers of distinct words."""
 
     def __init__(self, texts: pa.Array, tool: Aligner):
-        split = [(CUT.split(t) if ODD_BLANKS.search(t) else t.split(" ")) if t else [] for t in texts.to_pylist()]
+        split = [split_words(t) if t else [] for t in texts.to_pylist()]
         self.ends = np.cumsum([0, *map(len, split)])
         flat = pa.array(itertools.chain.from_iterable(split), pa.string(), size=int(self.ends[-1])).dictionary_encode()
         del split

@@ -113,6 +113,16 @@ def test_alignment_matches_plain_version(spark, most_sent):
     assert Counter(map(tuple, alignment.align_tokens(docs, A, B, most_sent).collect())) == expected
 
 
+def test_words_to_encode():
+    rng = random.Random(4)
+    for _ in range(2000):
+        text = "".join(rng.choices("ab  \n\t\u3000", k=rng.randint(1, 12)))
+        assert alignment.split_words(text) == alignment.CUT.split(text)
+    words = ["a"] * (alignment.BLOCK_WORDS + 1) + ["\nb", "c ", "d"]
+    assert alignment.word_blocks(words) == [["a"] * alignment.BLOCK_WORDS, ["a"], ["\nb"], ["c "], ["d"]]
+    assert alignment.word_blocks([]) == []
+
+
 def test_alignment_of_no_documents(spark):
     for most_sent in (10, -1):
         assert alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string"), A, B, most_sent).collect() == []
