@@ -267,6 +267,10 @@ def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([None if d is None else kept(t.split("\n"), set(d)) for t, d in zip(text, dropped, strict=True)], dtype=object)
 
 
+# Spark calls a deterministic function again wherever its result is filtered: twice the work, and twice the Python workers.
+_without = _without.asNondeterministic()
+
+
 def drop_repeated_lines(docs: DataFrame, min_edits: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without lines that repeat an earlier line of any document.
 

@@ -108,6 +108,14 @@ def test_repeated_lines_match_brute_force(spark):
         assert {r.doc.doc_id: r.text for r in found} == wanted
 
 
+def test_texts_are_shortened_once(spark):
+    """Filtering the shortened texts doesn't shorten them a second time."""
+    docs = spark.createDataFrame([(1, "a line\nanother"), (2, "a line"), (3, "a line\na third")], "doc_id long, text string")
+    found = line_dedup.without_repeated_lines(docs)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, "a line\nanother"), (3, "a third")]
+
+
 def test_near_lines_share_a_key():
     rng = random.Random(4)
     classes = line_dedup.length_classes(1, 8)
